@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.plans import salary
+from linework.plans import devices, readings, salary
 from linework.sources import tables
 
 
@@ -70,3 +70,112 @@ def emp_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emp_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary.emp_duplicate_lines(tables.emp_file(spark, data_dir))
+
+
+
+def undated_total_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.undated_total_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def undated_total_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.undated_total_by_device(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def daily_avg_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.daily_avg_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def device_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.device_type_conflicts(tables.device_file(spark, data_dir))
+
+
+def orphan_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.orphan_reading_ids(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def idle_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.idle_devices(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def top_devices_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.top_devices_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def tagged_union_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.tagged_union_records(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def device_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.device_type_counts(tables.device_file(spark, data_dir))
+
+
+def device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.device_registry(tables.device_file(spark, data_dir))
+
+
+def device_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.device_records_table(tables.device_file(spark, data_dir))
+
+
+def reading_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.reading_records_table(tables.reading_file(spark, data_dir))
+
+
+def device_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.device_reading_counts(tables.reading_file(spark, data_dir))
+
+
+def device_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return devices.device_missing_days(tables.reading_file(spark, data_dir))
+
+
+def daily_avg_by_type_all_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.daily_avg_by_type_all_devices(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def daily_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.daily_stats_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def total_by_type_all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.total_by_type_all_readings(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def monthly_avg_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.monthly_avg_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def type_date_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.type_date_rollup(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def daily_device_count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.daily_device_count_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def moving_avg_7d_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.moving_avg_7d_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def day_over_day_change_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.day_over_day_change_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def daily_avg_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.daily_avg_gap_filled(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def value_trend_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.value_trend_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def value_histogram_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.value_histogram_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.outlier_readings(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def daily_avg_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.daily_avg_by_device(tables.reading_file(spark, data_dir))

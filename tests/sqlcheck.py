@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections import Counter
+from collections import defaultdict
 
 import duckdb
 
@@ -20,36 +20,67 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(value, digits: int):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        if value == 0:
-            return 0.0
-        magnitude = math.floor(math.log10(abs(value)))
-        return round(value, digits - 1 - magnitude)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
+def _plain(value):
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 
-def normalized(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def _split(row):
+    """Non-float parts (compared exactly) and float parts (compared with a tolerance)."""
+    exact, approx = [], []
+    for v in row:
+        (approx if isinstance(v, float) else exact).append(_plain(v))
+    return tuple(exact), tuple(approx)
 
 
-def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False, digits: int = 9) -> int:
+def _close(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is b
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+
+
+def _floats_key(fl):
+    return tuple((v is None, 0.0 if v is None else v) for v in fl)
+
+
+def same_rows(got, expected, rel: float = 1e-9) -> tuple[bool, str]:
+    """Multiset equality, exact on non-float values and within ``rel`` on floats."""
+    groups_g, groups_e = defaultdict(list), defaultdict(list)
+    for r in got:
+        k, f = _split(r)
+        groups_g[k].append(f)
+    for r in expected:
+        k, f = _split(r)
+        groups_e[k].append(f)
+    if groups_g.keys() != groups_e.keys():
+        missing = [k for k in groups_e if k not in groups_g][:5]
+        extra = [k for k in groups_g if k not in groups_e][:5]
+        return False, f"missing {missing} extra {extra}"
+    for k, fg in groups_g.items():
+        fe = groups_e[k]
+        if len(fg) != len(fe):
+            return False, f"count differs for {k}: {len(fg)} vs {len(fe)}"
+        for a, b in zip(sorted(fg, key=_floats_key), sorted(fe, key=_floats_key)):
+            if not all(_close(x, y, rel) for x, y in zip(a, b)):
+                return False, f"values differ for {k}: {a} vs {b}"
+    return True, ""
+
+
+def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False, rel: float = 1e-9) -> int:
     """The DataFrame's rows equal the SQL's rows (as a multiset, or in order); returns the count."""
     cols, expected = duckdb_rows(sql, data_dir)
     got = [tuple(r) for r in df.collect()]
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     if ordered:
-        assert [tuple(_norm(v, digits) for v in r) for r in got] == [
-            tuple(_norm(v, digits) for v in r) for r in expected
-        ]
-    else:
-        g, e = normalized(got, digits), normalized(expected, digits)
-        missing, extra = e - g, g - e
-        assert not missing and not extra, f"missing {list(missing)[:5]} extra {list(extra)[:5]}"
+        assert len(got) == len(expected)
+        for g, e in zip(got, expected):
+            ok, msg = same_rows([g], [e], rel)
+            assert ok, f"order or value differs: {g} vs {e}"
+    ok, msg = same_rows(got, expected, rel)
+    assert ok, msg
     return len(got)
