@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.plans import devices, readings, salary
+from linework.plans import devices, estimates, quality, readings, salary
 from linework.sources import tables
 
 
@@ -179,3 +179,54 @@ def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_avg_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.daily_avg_by_device(tables.reading_file(spark, data_dir))
+
+def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_readings(tables.reading_file(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.resent_files(tables.reading_file(spark, data_dir))
+
+
+def reading_lines_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reading_lines_deduped(tables.reading_file(spark, data_dir))
+
+
+def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reading_quarantine(tables.reading_file(spark, data_dir))
+
+
+def ingest_health_by_landed_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ingest_health_by_landed_day(tables.reading_file(spark, data_dir))
+
+
+def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_heavy_devices(tables.reading_file(spark, data_dir))
+
+
+def daily_avg_by_type_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_avg_by_type_deduped(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def approx_daily_device_count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_daily_device_count_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def approx_value_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_value_quantiles_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def reading_sample_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.reading_sample_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def value_median_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.value_median_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def sigma_clipped_mean_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sigma_clipped_mean_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def approx_salary_quantiles_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_salary_quantiles_by_dept(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir))
