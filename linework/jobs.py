@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.plans import devices, estimates, quality, readings, salary
+from linework.plans import devices, estimates, quality, readings, reports, salary
+from linework.session import scratch_path
 from linework.sources import tables
 
 
@@ -230,3 +231,18 @@ def sigma_clipped_mean_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_quantiles_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_salary_quantiles_by_dept(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir))
+
+
+def daily_avg_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "daily-avg-report")
+    return reports.daily_avg_report_lines(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir), out)
+
+
+def report_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "salary-report")
+    return reports.report_readback(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir), out)
+
+
+def reading_table_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "readings-by-day")
+    return reports.reading_table_by_day(tables.reading_file(spark, data_dir), out)
