@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from linework.operators.lookup import sized_broadcast
 from linework.operators.order import order_columns
 from linework.operators.records import device_records
-from linework.plans.devices import DEVICE_SQL_PREFIX
 from linework.plans.readings import dated_typed
 from linework.plans.salary import counted_lines
 from linework.sources.versioned import VersionedStore
@@ -26,12 +25,6 @@ DEVICE_TABLE_SCHEMA = "id INT, type STRING, first_line_no BIGINT, last_line_no B
 DAILY_SUMS_SCHEMA = "date STRING, type STRING, readings BIGINT, total DOUBLE"
 ARRIVALS_SCHEMA = "file STRING, landed TIMESTAMP_NTZ"
 
-# The merged device table in SQL over the whole registry: what any batching must converge to.
-DEVICE_REGISTRY_UPSERT_SQL = DEVICE_SQL_PREFIX + """
-SELECT id, max_by(type, line_no) AS type, MIN(line_no) AS first_line_no, MAX(line_no) AS last_line_no
-FROM dev GROUP BY id
-"""
-
 
 def update_salary_report(emp_lines: DataFrame, dept_lines: DataFrame, store: VersionedStore) -> int:
     """Add the counted lines of export files not processed before; returns the state version.

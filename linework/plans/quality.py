@@ -134,13 +134,13 @@ def _checked(reading_lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason() -> F.Column:
-    """The first reason that applies: short, bad_value or odd_date; null for a clean row."""
-    return (
-        F.when(F.col("n_fields") < MIN_FIELDS, F.lit("short"))
-        .when(~F.col("valid_value"), F.lit("bad_value"))
-        .when(~F.col("undated") & F.col("day").isNull(), F.lit("odd_date"))
-    )
+def quarantine_reason(check_dates: bool = True) -> F.Column:
+    """The first reason that applies: short, bad_value or (with ``check_dates``) odd_date;
+    null for a clean row."""
+    reason = F.when(F.col("n_fields") < MIN_FIELDS, F.lit("short")).when(~F.col("valid_value"), F.lit("bad_value"))
+    if check_dates:
+        reason = reason.when(~F.col("undated") & F.col("day").isNull(), F.lit("odd_date"))
+    return reason
 
 
 def reading_quarantine(reading_lines: DataFrame) -> DataFrame:
@@ -149,9 +149,12 @@ def reading_quarantine(reading_lines: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def split_quarantine(reading_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows as typed readings, rejected rows with reasons), from one validation rule."""
-    checked = _checked(reading_lines).withColumn("reason", quarantine_reason())
+def split_quarantine(reading_lines: DataFrame, check_dates: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(clean rows as typed readings, rejected rows with reasons), from one validation rule.
+
+    With ``check_dates`` false, dates that are neither undated nor ISO stay clean.
+    """
+    checked = _checked(reading_lines).withColumn("reason", quarantine_reason(check_dates))
     rejected = checked.where(F.col("reason").isNotNull()).select("file", "line_no", "landed", "line", "reason")
     clean_lines = checked.where(F.col("reason").isNull()).select("file", "line_no", "landed", "line")
     clean = reading_records(clean_lines, with_day=True).drop("value_text")

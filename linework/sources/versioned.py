@@ -64,4 +64,8 @@ class VersionedStore:
         """Write every table for ``version``, then record the version as committed."""
         for name, df in {**(replace or {}), **(append or {})}.items():
             df.write.mode("overwrite").parquet(f"{self._path(name)}/v={version}")
-        self.spark.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(self._path("_log"))
+        self._record(version)
+
+    def _record(self, version: int) -> None:
+        log = self.spark.createDataFrame([(version,)], "version BIGINT")
+        log.write.mode("append").parquet(self._path("_log"))
