@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.plans import devices, estimates, quality, readings, reports, salary
+from linework.plans import devices, estimates, models, quality, readings, reports, salary
 from linework.session import scratch_path
 from linework.sources import tables
 
@@ -246,3 +246,19 @@ def report_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_table_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "readings-by-day")
     return reports.reading_table_by_day(tables.reading_file(spark, data_dir), out)
+
+
+def device_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.device_profile_clusters(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def orphan_device_type_guess(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.orphan_device_type_guess(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def daily_avg_forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_avg_forecast_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.reading_anomaly_model(tables.reading_file(spark, data_dir))
