@@ -63,6 +63,11 @@ FROM rall
 WHERE n < 3 OR NOT ok_value OR (d <> '\\N' AND day IS NULL)
 """
 
+# Parsed readings with their ISO day, as stored in the day-partitioned table.
+READING_TABLE_BY_DAY_SQL = DEVICE_SQL_PREFIX + """
+SELECT day, date, did, value, file, line_no, landed FROM rd
+"""
+
 # Outcome counts per landing day.
 INGEST_HEALTH_BY_LANDED_DAY_SQL = QUALITY_SQL_PREFIX + """
 SELECT CAST(landed AS DATE) AS landed_day, COUNT(*) AS rows,

@@ -57,6 +57,12 @@ DEPT_SALARY_TOTAL_SQL = SALARY_SQL_PREFIX + """
 SELECT dname, CAST(SUM(salary) AS BIGINT) AS total_salary FROM counted GROUP BY dname ORDER BY dname
 """
 
+# The salary report as read back from its text lines, with 1-based positions.
+SALARY_REPORT_LINES_SQL = SALARY_SQL_PREFIX + """
+SELECT ROW_NUMBER() OVER (ORDER BY dname) AS pos, dname, CAST(SUM(salary) AS BIGINT) AS total_salary
+FROM counted GROUP BY dname
+"""
+
 # Total and line count per department number.
 SALARY_TOTAL_BY_DEPTNO_SQL = SALARY_SQL_PREFIX + """
 SELECT deptno, dname, CAST(SUM(salary) AS BIGINT) AS total_salary, COUNT(*) AS lines
