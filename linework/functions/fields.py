@@ -43,7 +43,8 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     null line gives null.
     """
     line = F.col(line) if isinstance(line, str) else line
-    stripped = F.regexp_replace(line, f"(?:{delimiter})+\\z", "")
+    unit = delimiter if len(delimiter) == 1 else f"(?:{delimiter})"
+    stripped = F.regexp_replace(line, f"{unit}+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, delimiter, -1)
     )
@@ -55,8 +56,14 @@ def comma_fields(line: Column | str) -> Column:
 
 
 def whitespace_fields(line: Column | str) -> Column:
-    """Fields of a line separated by runs of spaces, tabs or other whitespace."""
-    return split_fields(line, WHITESPACE)
+    """Fields of a line separated by runs of spaces, tabs or other whitespace.
+
+    A run of whitespace is one separator, so at most one trailing empty field can appear; it is
+    dropped after the split, which is cheaper than stripping the line with a second pattern.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    parts = F.split(line, WHITESPACE, -1)
+    return F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -103,4 +110,4 @@ def marker_to_null(value: Column, marker: str = NULL_MARKER) -> Column:
 
 def iso_day(value: Column) -> Column:
     """``DATE`` for a ``YYYY-MM-DD`` string naming a real day, else null."""
-    return F.when(value.rlike(ISO_DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
+    return F.when(value.rlike(ISO_DATE_PATTERN), value.try_cast("date"))

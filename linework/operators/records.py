@@ -7,7 +7,7 @@ wins" are defined by the file, not by task order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions import (
@@ -25,16 +25,30 @@ from linework.operators.dedup import dedup_first_wins, dedup_last_wins
 MIN_FIELDS = 3
 
 
+def parse_rows(lines: DataFrame, keep: tuple[str, ...] | list[str], fields: Column, typed,
+               min_fields: int | None = None) -> DataFrame:
+    """One record per line: ``keep`` columns plus the columns ``typed(fields)`` builds.
+
+    With ``min_fields``, lines with fewer fields give no record. The record comes from a lateral
+    ``inline`` over a one-element array, so each line is split and typed exactly once: filters
+    on the typed columns stay above the generator instead of being pushed below it, where
+    Catalyst would repeat the split inside every filter condition.
+    """
+    parts = lines.select(*keep, fields.alias("_f"))
+    record = F.array(F.struct(*typed(F.col("_f"))))
+    if min_fields is not None:
+        record = F.when(F.size("_f") >= min_fields, record).otherwise(F.array())
+    return parts.select(*keep, F.inline(record))
+
+
 def dept_records(dept_lines: DataFrame) -> DataFrame:
     """Department lines with three or more fields: line_no, deptno, dname, loc (all trimmed), n_fields."""
-    parts = dept_lines.select("line_no", comma_fields("line").alias("_f"))
-    return parts.where(F.size("_f") >= MIN_FIELDS).select(
-        "line_no",
-        trim_controls(field(F.col("_f"), 1)).alias("deptno"),
-        trim_controls(field(F.col("_f"), 2)).alias("dname"),
-        trim_controls(field(F.col("_f"), 3)).alias("loc"),
-        F.size("_f").alias("n_fields"),
-    )
+    return parse_rows(dept_lines, ["line_no"], comma_fields("line"), lambda f: [
+        trim_controls(field(f, 1)).alias("deptno"),
+        trim_controls(field(f, 2)).alias("dname"),
+        trim_controls(field(f, 3)).alias("loc"),
+        F.size(f).alias("n_fields"),
+    ], MIN_FIELDS)
 
 
 def emp_records(emp_lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -42,40 +56,29 @@ def emp_records(emp_lines: DataFrame, keep_line: bool = False) -> DataFrame:
 
     ``sal`` stays text here: it is typed only for lines whose department matched.
     """
-    parts = emp_lines.select("file", "line_no", *(["line"] if keep_line else []),
-                             comma_fields("line").alias("_f"))
-    return parts.select(
-        "file",
-        "line_no",
-        *(["line"] if keep_line else []),
-        field(F.col("_f"), 1).alias("empno"),
-        field(F.col("_f"), 2).alias("ename"),
-        field(F.col("_f"), 3).alias("sal"),
-        trim_controls(field(F.col("_f"), 4)).alias("deptno"),
-        F.size("_f").alias("n_fields"),
-    )
+    keep = ["file", "line_no", *(["line"] if keep_line else [])]
+    return parse_rows(emp_lines, keep, comma_fields("line"), lambda f: [
+        field(f, 1).alias("empno"),
+        field(f, 2).alias("ename"),
+        field(f, 3).alias("sal"),
+        trim_controls(field(f, 4)).alias("deptno"),
+        F.size(f).alias("n_fields"),
+    ])
 
 
-def salary_value(sal: str = "sal") -> F.Column:
+def salary_value(sal: str = "sal") -> Column:
     """A counted line's salary: the trimmed field as a 64-bit integer, failing the job otherwise."""
     return strict_integer(trim_controls(F.col(sal)), "bigint", "salary")
 
 
 def device_records(device_lines: DataFrame) -> DataFrame:
     """Registry lines with three or more fields: line_no, id, type, serial, n_fields."""
-    parts = device_lines.select("line_no", whitespace_fields("line").alias("_f"))
-    return parts.where(F.size("_f") >= MIN_FIELDS).select(
-        "line_no",
-        strict_integer(field(F.col("_f"), 1), "int", "device id").alias("id"),
-        field(F.col("_f"), 2).alias("type"),
-        field(F.col("_f"), 3).alias("serial"),
-        F.size("_f").alias("n_fields"),
-    )
-
-
-def reading_fields(reading_lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Reading rows with their split fields in ``_f``, short rows included."""
-    return reading_lines.select(*(extra or []), whitespace_fields("line").alias("_f"))
+    return parse_rows(device_lines, ["line_no"], whitespace_fields("line"), lambda f: [
+        strict_integer(field(f, 1), "int", "device id").alias("id"),
+        field(f, 2).alias("type"),
+        field(f, 3).alias("serial"),
+        F.size(f).alias("n_fields"),
+    ], MIN_FIELDS)
 
 
 def reading_records(reading_lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no", "landed"),
@@ -85,19 +88,20 @@ def reading_records(reading_lines: DataFrame, keep: tuple[str, ...] = ("file", "
     ``value`` is null when the third field is not a decimal number. ``with_day`` adds ``day``,
     the date as DATE when it is a real ISO day.
     """
-    parts = reading_lines.select(*keep, whitespace_fields("line").alias("_f"))
-    long_enough = parts.where(F.size("_f") >= MIN_FIELDS)
-    date = marker_to_null(field(F.col("_f"), 2))
-    cols = [
-        *keep,
-        strict_integer(field(F.col("_f"), 1), "int", "device id").alias("did"),
-        date.alias("date"),
-        field(F.col("_f"), 3).alias("value_text"),
-        lenient_double(field(F.col("_f"), 3)).alias("value"),
-    ]
-    if with_day:
-        cols.append(iso_day(date).alias("day"))
-    return long_enough.select(*cols)
+
+    def typed(f: Column) -> list[Column]:
+        date = marker_to_null(field(f, 2))
+        cols = [
+            strict_integer(field(f, 1), "int", "device id").alias("did"),
+            date.alias("date"),
+            field(f, 3).alias("value_text"),
+            lenient_double(field(f, 3)).alias("value"),
+        ]
+        if with_day:
+            cols.append(iso_day(date).alias("day"))
+        return cols
+
+    return parse_rows(reading_lines, list(keep), whitespace_fields("line"), typed, MIN_FIELDS)
 
 
 def departments(dept_lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linework.functions import field, iso_day, is_valid_number, whitespace_fields
 from linework.functions.fields import NULL_MARKER
-from linework.operators.records import MIN_FIELDS, reading_records
+from linework.operators.records import MIN_FIELDS, parse_rows, reading_records
 from linework.plans.devices import DEVICE_SQL_PREFIX, with_type
 
 # Every reading row (short ones included) with its fields, for the checks below.
@@ -125,18 +125,17 @@ def daily_avg_by_type_deduped(device_lines: DataFrame, reading_lines: DataFrame)
 
 def _checked(reading_lines: DataFrame) -> DataFrame:
     """Every reading row with its field count, date field, value validity and ISO day."""
-    parts = reading_lines.select("file", "line_no", "landed", "line", whitespace_fields("line").alias("_f"))
-    date_field = field(F.col("_f"), 2)
-    return parts.select(
-        "file",
-        "line_no",
-        "landed",
-        "line",
-        F.size("_f").alias("n_fields"),
-        (date_field == F.lit(NULL_MARKER)).alias("undated"),
-        is_valid_number(field(F.col("_f"), 3)).alias("valid_value"),
-        iso_day(date_field).alias("day"),
-    )
+
+    def typed(f):
+        date_field = field(f, 2)
+        return [
+            F.size(f).alias("n_fields"),
+            (date_field == F.lit(NULL_MARKER)).alias("undated"),
+            is_valid_number(field(f, 3)).alias("valid_value"),
+            iso_day(date_field).alias("day"),
+        ]
+
+    return parse_rows(reading_lines, ["file", "line_no", "landed", "line"], whitespace_fields("line"), typed)
 
 
 def quarantine_reason(check_dates: bool = True) -> F.Column:

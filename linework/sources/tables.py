@@ -30,8 +30,21 @@ def dept_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dept_file").select("line_no", "line")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores over all of them.
+
+    A small table stored as one Parquet row group is read by a single task, which then parses
+    every line alone. Large inputs split into many tasks already and are returned unchanged,
+    so no shuffle is added where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def emp_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "emp_file").select("file", "line_no", "line")
+    return spread(read_table(spark, data_dir, "emp_file").select("file", "line_no", "line"))
 
 
 def device_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +52,4 @@ def device_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reading_file").select("file", "line_no", "landed", "line")
+    return spread(read_table(spark, data_dir, "reading_file").select("file", "line_no", "landed", "line"))
