@@ -60,10 +60,17 @@ class VersionedStore:
         return stored.where(F.col("v") <= last).select(*columns)
 
     def commit(self, version: int, replace: Mapping[str, DataFrame] | None = None,
-               append: Mapping[str, DataFrame] | None = None) -> None:
-        """Write every table for ``version``, then record the version as committed."""
+               append: Mapping[str, DataFrame] | None = None,
+               partition_by: Mapping[str, list[str]] | None = None) -> None:
+        """Write every table for ``version``, then record the version as committed.
+
+        ``partition_by`` names partition columns per table, so readers can prune folders.
+        """
         for name, df in {**(replace or {}), **(append or {})}.items():
-            df.write.mode("overwrite").parquet(f"{self._path(name)}/v={version}")
+            writer = df.write.mode("overwrite")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{self._path(name)}/v={version}")
         self._record(version)
 
     def _record(self, version: int) -> None:

@@ -6,7 +6,9 @@ line_no), at their first landing:
 
 * within a micro-batch, copies of a position keep the earliest landing;
 * a file seen in an earlier batch (a re-send) is checked line by line against the stored clean
-  rows of that file only, so the check reads a small slice of the table.
+  rows of that file only. Clean rows are stored in buckets by a hash of the file name; the
+  buckets of the re-sent files (at most ``FILE_BUCKETS`` numbers) filter the stored table, so
+  only those bucket folders are read instead of the whole table.
 
 The stored table of file names has one row per file, not per line. Batches commit under their
 batch id, so replays after a restart are skipped.
@@ -23,6 +25,14 @@ from linework.sources.versioned import VersionedStore
 from linework.streaming.landing import landing_stream, run_batches
 
 CLEAN_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, did INT, date STRING, value DOUBLE"
+STORED_CLEAN_SCHEMA = CLEAN_SCHEMA + ", bucket INT"
+
+# Number of file-name buckets of the stored clean table.
+FILE_BUCKETS = 64
+
+
+def file_bucket(column: str = "file") -> F.Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILE_BUCKETS)).cast("int")
 QUARANTINE_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, line STRING, reason STRING"
 FILES_SCHEMA = "file STRING"
 
@@ -34,14 +44,17 @@ def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
     ).select("file", "line_no", "_r.*")
     files_before = store.read("files", FILES_SCHEMA)
     batch_files = batch.select("file").distinct()
-    resent = batch_files.join(sized_broadcast(files_before), "file", "left_semi")
-    stored_resent = store.read_appended("clean", CLEAN_SCHEMA).join(sized_broadcast(resent), "file", "left_semi")
+    resent = batch_files.join(sized_broadcast(files_before), "file", "left_semi").withColumn("bucket", file_bucket())
+    buckets = [r["bucket"] for r in resent.select("bucket").distinct().collect()]
+    stored = store.read_appended("clean", STORED_CLEAN_SCHEMA).where(F.col("bucket").isin(buckets))
+    stored_resent = stored.join(sized_broadcast(resent), ["bucket", "file"], "left_semi")
     new_rows = first.join(stored_resent.select("file", "line_no"), ["file", "line_no"], "left_anti")
     files = files_before.unionByName(batch_files.join(sized_broadcast(files_before), "file", "left_anti"))
     store.commit(
         batch_id,
         replace={"files": files},
-        append={"clean": new_rows.sortWithinPartitions("file", "line_no"), "quarantine": rejected},
+        append={"clean": new_rows.withColumn("bucket", file_bucket()), "quarantine": rejected},
+        partition_by={"clean": ["bucket"]},
     )
 
 
