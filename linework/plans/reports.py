@@ -13,16 +13,16 @@ SALARY_REPORT_SCHEMA = [("dname", "string"), ("total_salary", "bigint")]
 
 
 def daily_avg_report_lines(device_lines: DataFrame, reading_lines: DataFrame, out_path: str) -> DataFrame:
-    """Write the daily means report to ``out_path`` and return its lines as a reader sees them:
+    """Write the daily means report to the new folder ``out_path`` and return its lines as a reader sees them:
     (pos, line) with line = date TAB type TAB mean."""
-    write_report(daily_avg_by_type(device_lines, reading_lines), out_path, mode="overwrite")
+    write_report(daily_avg_by_type(device_lines, reading_lines), out_path)
     spark = device_lines.sparkSession
     return read_report_lines(spark, out_path)
 
 
 def report_readback(emp_lines: DataFrame, dept_lines: DataFrame, out_path: str) -> DataFrame:
-    """Write the salary report to ``out_path`` and read it back as (pos, dname, total_salary)."""
-    write_report(dept_salary_total(emp_lines, dept_lines), out_path, mode="overwrite")
+    """Write the salary report to the new folder ``out_path`` and read it back as (pos, dname, total_salary)."""
+    write_report(dept_salary_total(emp_lines, dept_lines), out_path)
     return read_report(emp_lines.sparkSession, out_path, SALARY_REPORT_SCHEMA)
 
 

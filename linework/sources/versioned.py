@@ -1,9 +1,9 @@
 """Tables committed together under increasing version numbers, for incremental jobs.
 
-A commit writes each table to its own ``<name>/v=<version>`` folder and then appends the
-version number to ``_log``. Readers only see versions present in the log, so a run that stops
-half-way leaves the previous state intact, and re-running that version simply rewrites its
-folders. Two kinds of table are supported:
+A commit writes each table into a fresh ``<name>/v=<version>/attempt=<token>`` folder and then
+appends (version, attempt) to ``_log``. Readers only see attempts present in the log, so a run
+that stops half-way leaves the previous state intact, and re-running a version writes a new
+attempt next to the abandoned one instead of deleting anything. Two kinds of table exist:
 
 * *replaced* tables hold the whole current state and are rewritten by every commit;
 * *appended* tables add one folder per commit; their content is the union of committed folders.
@@ -13,12 +13,15 @@ Both are plain Parquet folders that any Spark job can read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOG_SCHEMA = "version BIGINT, attempt STRING"
+
 
 class VersionedStore:
     """State of an incremental job under ``root`` (a folder shared by the cluster)."""
@@ -30,49 +33,52 @@ class VersionedStore:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def last_version(self) -> int:
-        """The highest committed version, or -1 before the first commit."""
+    def _log(self) -> DataFrame:
         try:
-            log = self.spark.read.parquet(self._path("_log"))
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
         except AnalysisException:
-            return -1
-        last = log.agg(F.max("version")).first()[0]
-        return -1 if last is None else int(last)
-
-    def read(self, name: str, schema: str, version: int | None = None) -> DataFrame:
-        """A replaced table as of ``version`` (default: the last commit); empty before any."""
-        v = self.last_version() if version is None else version
-        if v < 0:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _last(self) -> tuple[int, str | None]:
+        row = self._log().agg(F.max_by("attempt", "version").alias("a"), F.max("version").alias("v")).first()
+        return (-1, None) if row["v"] is None else (int(row["v"]), row["a"])
+
+    def last_version(self) -> int:
+        """The highest committed version, or -1 before the first commit."""
+        return self._last()[0]
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """A replaced table as of the last commit; empty before any."""
+        version, attempt = self._last()
+        if version < 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self._path(name)}/v={v}")
+        return self.spark.read.schema(schema).parquet(f"{self._path(name)}/v={version}/attempt={attempt}")
 
     def read_appended(self, name: str, schema: str) -> DataFrame:
         """All committed folders of an appended table."""
-        last = self.last_version()
         empty = self.spark.createDataFrame([], schema)
-        if last < 0:
+        if self.last_version() < 0:
             return empty
         try:
             stored = self.spark.read.parquet(self._path(name))
         except AnalysisException:
             return empty
+        committed = F.broadcast(self._log().select(F.col("version").cast("int").alias("v"), "attempt"))
         columns = [c.split()[0] for c in schema.split(",")]
-        return stored.where(F.col("v") <= last).select(*columns)
+        return stored.join(committed, ["v", "attempt"], "left_semi").select(*columns)
 
     def commit(self, version: int, replace: Mapping[str, DataFrame] | None = None,
                append: Mapping[str, DataFrame] | None = None,
                partition_by: Mapping[str, list[str]] | None = None) -> None:
-        """Write every table for ``version``, then record the version as committed.
+        """Write every table for ``version`` into a new attempt, then record it as committed.
 
         ``partition_by`` names partition columns per table, so readers can prune folders.
         """
+        attempt = "a" + uuid.uuid4().hex[:12]
         for name, df in {**(replace or {}), **(append or {})}.items():
-            writer = df.write.mode("overwrite")
+            writer = df.write.mode("errorifexists")
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{self._path(name)}/v={version}")
-        self._record(version)
-
-    def _record(self, version: int) -> None:
-        log = self.spark.createDataFrame([(version,)], "version BIGINT")
+            writer.parquet(f"{self._path(name)}/v={version}/attempt={attempt}")
+        log = self.spark.createDataFrame([(version, attempt)], LOG_SCHEMA)
         log.write.mode("append").parquet(self._path("_log"))

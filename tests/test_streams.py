@@ -157,3 +157,20 @@ def test_reading_arrivals_apply_once(spark, tmp_path):
     incremental.merge_reading_arrivals(everything, devices, store)
     got = {(r.date, r.type): r.readings for r in incremental.daily_avg_table(store).collect()}
     assert got[("2025-03-09", "HOT")] == 2 and got[("2025-03-09", "A")] == 2 and got[("09/03/2025", "A")] == 1
+
+
+def test_uncommitted_attempt_stays_invisible(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path / "state"))
+    one = spark.createDataFrame([(1,)], "x INT")
+    store.commit(0, replace={"t": one}, append={"a": one})
+    # A run that wrote version 1 and stopped before recording it.
+    two = spark.createDataFrame([(2,)], "x INT")
+    two.write.parquet(str(tmp_path / "state" / "t" / "v=1" / "attempt=astopped"))
+    two.write.parquet(str(tmp_path / "state" / "a" / "v=1" / "attempt=astopped"))
+    assert store.last_version() == 0
+    assert rows(store.read("t", "x INT")) == [(1,)]
+    assert rows(store.read_appended("a", "x INT")) == [(1,)]
+    three = spark.createDataFrame([(3,)], "x INT")
+    store.commit(1, replace={"t": three}, append={"a": three})
+    assert rows(store.read("t", "x INT")) == [(3,)]
+    assert sorted(rows(store.read_appended("a", "x INT"))) == [(1,), (3,)]
