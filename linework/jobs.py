@@ -262,3 +262,17 @@ def daily_avg_forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.reading_anomaly_model(tables.reading_file(spark, data_dir))
+
+
+def salary_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "salary-report-lines")
+    return reports.salary_report_lines(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir), out)
+
+
+def undated_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "undated-report-lines")
+    return reports.undated_report_lines(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir), out)
+
+
+def reading_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reading_landing_delay(tables.reading_file(spark, data_dir))

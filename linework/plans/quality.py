@@ -8,7 +8,7 @@ hot key; distinct counts are planned by Spark as two-level aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions import field, iso_day, is_valid_number, whitespace_fields
@@ -68,6 +68,25 @@ READING_TABLE_BY_DAY_SQL = DEVICE_SQL_PREFIX + """
 SELECT day, date, did, value, file, line_no, landed FROM rd
 """
 
+# Delay in days between a reading's ISO date and its landing day, per landing day, with
+# nearest-rank percentiles (the smallest delay whose running count reaches p of the rows).
+READING_LANDING_DELAY_SQL = DEVICE_SQL_PREFIX + """
+, d AS (
+  SELECT CAST(landed AS DATE) AS landed_day, CAST(date_diff('day', day, CAST(landed AS DATE)) AS INTEGER) AS delay,
+         COUNT(*) AS n
+  FROM rd WHERE day IS NOT NULL GROUP BY 1, 2
+), c AS (
+  SELECT *, SUM(n) OVER (PARTITION BY landed_day ORDER BY delay) AS upto,
+         SUM(n) OVER (PARTITION BY landed_day) AS total
+  FROM d
+)
+SELECT landed_day, MAX(total) AS rows, MIN(delay) AS min_delay,
+       MIN(delay) FILTER (WHERE upto >= 0.5 * total) AS median_delay,
+       MIN(delay) FILTER (WHERE upto >= 0.9 * total) AS p90_delay,
+       MAX(delay) AS max_delay, CAST(COALESCE(SUM(n) FILTER (WHERE delay >= 2), 0) AS BIGINT) AS late
+FROM c GROUP BY landed_day
+"""
+
 # Outcome counts per landing day.
 INGEST_HEALTH_BY_LANDED_DAY_SQL = QUALITY_SQL_PREFIX + """
 SELECT CAST(landed AS DATE) AS landed_day, COUNT(*) AS rows,
@@ -180,3 +199,33 @@ def ingest_health_by_landed_day(reading_lines: DataFrame, late_days: int = 2) ->
         F.count(F.when(late, 1)).alias("late"),
         F.countDistinct("file").alias("files"),
     )
+
+
+def reading_landing_delay(reading_lines: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per landing day: ISO-dated rows, their delay in days from reading date to landing day
+    (smallest, median, 90th percentile, largest) and how many arrived ``late_days`` or more late.
+
+    Delays are whole days, so rows are first counted per (landing day, delay), a table bounded
+    by landing days times distinct delays; exact nearest-rank percentiles come from running
+    counts over that small table. This shows how much lateness a streaming job must allow.
+    """
+    readings = reading_records(reading_lines, keep=("landed",), with_day=True).where(F.col("day").isNotNull())
+    landed_day = F.to_date("landed")
+    counts = readings.groupBy(landed_day.alias("landed_day"), F.datediff(landed_day, "day").alias("delay")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    running = Window.partitionBy("landed_day").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("landed_day")
+    ranked = counts.withColumn("upto", F.sum("n").over(running)).withColumn("total", F.sum("n").over(whole))
+
+    def first_reaching(p: float) -> F.Column:
+        return F.min(F.when(F.col("upto") >= F.lit(p) * F.col("total"), F.col("delay")))
+
+    return ranked.groupBy("landed_day").agg(
+        F.max("total").alias("rows"),
+        F.min("delay").alias("min_delay"),
+        first_reaching(0.5).alias("median_delay"),
+        first_reaching(0.9).alias("p90_delay"),
+        F.max("delay").alias("max_delay"),
+        F.coalesce(F.sum(F.when(F.col("delay") >= late_days, F.col("n"))), F.lit(0)).cast("bigint").alias("late"),
+    )

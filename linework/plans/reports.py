@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from linework.plans.devices import daily_avg_by_type
-from linework.plans.salary import dept_salary_total
+from linework.plans.devices import daily_avg_by_type, undated_total_by_type
+from linework.plans.salary import SALARY_SQL_PREFIX, dept_salary_total
 from linework.sources.partitioned import read_by_day, readings_by_day, write_by_day
 from linework.sources.report import read_report, read_report_lines, write_report
 
 SALARY_REPORT_SCHEMA = [("dname", "string"), ("total_salary", "bigint")]
 
+# The salary report's text lines with their positions (DuckDB SQL over the line tables).
+SALARY_REPORT_LINES_SQL = SALARY_SQL_PREFIX + """
+SELECT ROW_NUMBER() OVER (ORDER BY dname) AS pos, dname || chr(9) || CAST(SUM(salary) AS VARCHAR) AS line
+FROM counted GROUP BY dname
+"""
+
 
 def daily_avg_report_lines(device_lines: DataFrame, reading_lines: DataFrame, out_path: str) -> DataFrame:
     """Write the daily means report to the new folder ``out_path`` and return its lines as a reader sees them:
@@ -20,6 +26,18 @@ def daily_avg_report_lines(device_lines: DataFrame, reading_lines: DataFrame, ou
     return read_report_lines(spark, out_path)
 
 
+def salary_report_lines(emp_lines: DataFrame, dept_lines: DataFrame, out_path: str) -> DataFrame:
+    """Write the salary report to the new folder ``out_path`` and return its lines: (pos, line)."""
+    write_report(dept_salary_total(emp_lines, dept_lines), out_path)
+    return read_report_lines(emp_lines.sparkSession, out_path)
+
+
+def undated_report_lines(device_lines: DataFrame, reading_lines: DataFrame, out_path: str) -> DataFrame:
+    """Write the undated totals report to the new folder ``out_path`` and return its lines."""
+    write_report(undated_total_by_type(device_lines, reading_lines), out_path)
+    return read_report_lines(device_lines.sparkSession, out_path)
+
+
 def report_readback(emp_lines: DataFrame, dept_lines: DataFrame, out_path: str) -> DataFrame:
     """Write the salary report to the new folder ``out_path`` and read it back as (pos, dname, total_salary)."""
     write_report(dept_salary_total(emp_lines, dept_lines), out_path)

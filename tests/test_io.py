@@ -97,3 +97,14 @@ def test_report_readback_equals_report(spark, odd):
     assert [(r.dname, r.total_salary) for r in back] == [
         tuple(r) for r in jobs.dept_salary_total(spark, odd).collect()
     ]
+
+
+def test_undated_report_lines_follow_the_report(spark, odd):
+    from linework import jobs
+
+    lines = jobs.undated_report_lines(spark, odd).orderBy("pos").collect()
+    report = jobs.undated_total_by_type(spark, odd).collect()
+    assert [r.pos for r in lines] == list(range(1, len(report) + 1))
+    for line, row in zip(lines, report):
+        name, total = line.line.split("\t")
+        assert name == row.type and abs(float(total) - row.total_value) <= 1e-9 * max(1.0, abs(row.total_value))

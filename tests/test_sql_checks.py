@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from linework import jobs
-from linework.plans import devices, estimates, quality, readings, salary
+from linework.plans import devices, estimates, quality, readings, reports, salary
 from tests.sqlcheck import assert_matches_sql
 
 CHECKS = {
@@ -65,6 +65,8 @@ CHECKS = {
     "value_median_by_type": (jobs.value_median_by_type, estimates.VALUE_MEDIAN_BY_TYPE_SQL),
     "report_readback": (jobs.report_readback, salary.SALARY_REPORT_LINES_SQL),
     "reading_table_by_day": (jobs.reading_table_by_day, quality.READING_TABLE_BY_DAY_SQL),
+    "salary_report_lines": (jobs.salary_report_lines, reports.SALARY_REPORT_LINES_SQL),
+    "reading_landing_delay": (jobs.reading_landing_delay, quality.READING_LANDING_DELAY_SQL),
 }
 
 ORDERED = {"dept_salary_total", "undated_total_by_type", "daily_avg_by_type"}
