@@ -33,7 +33,7 @@ def update_salary_report(emp_lines: DataFrame, dept_lines: DataFrame, store: Ver
     ignored, even after a restart.
     """
     version = store.last_version()
-    done = store.read("files", FILES_SCHEMA)
+    done = store.read_appended("files", FILES_SCHEMA)
     fresh = emp_lines.join(sized_broadcast(done), "file", "left_anti")
     new_files = fresh.select("file").distinct()
     if new_files.isEmpty():
@@ -45,7 +45,7 @@ def update_salary_report(emp_lines: DataFrame, dept_lines: DataFrame, store: Ver
         .groupBy("dname")
         .agg(F.sum("total_salary").cast("bigint").alias("total_salary"))
     )
-    store.commit(version + 1, replace={"report": report, "files": done.unionByName(new_files)})
+    store.commit(version + 1, replace={"report": report}, append={"files": new_files})
     return version + 1
 
 
@@ -91,7 +91,7 @@ def merge_reading_arrivals(reading_lines: DataFrame, device_lines: DataFrame, st
     Arrivals already applied are skipped; a re-sent file has a new landing time and counts again.
     """
     version = store.last_version()
-    applied = store.read("arrivals", ARRIVALS_SCHEMA)
+    applied = store.read_appended("arrivals", ARRIVALS_SCHEMA)
     fresh = reading_lines.join(sized_broadcast(applied), ["file", "landed"], "left_anti")
     arrivals = fresh.select("file", "landed").distinct()
     if arrivals.isEmpty():
@@ -105,7 +105,7 @@ def merge_reading_arrivals(reading_lines: DataFrame, device_lines: DataFrame, st
         .groupBy("date", "type")
         .agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
     )
-    store.commit(version + 1, replace={"sums": merged, "arrivals": applied.unionByName(arrivals)})
+    store.commit(version + 1, replace={"sums": merged}, append={"arrivals": arrivals})
     return version + 1
 
 

@@ -22,7 +22,7 @@ from linework.sources.versioned import VersionedStore
 from linework.streaming.landing import landing_stream, run_batches
 
 PROGRESS_SCHEMA = "max_day DATE"
-SUMS_SCHEMA = "date STRING, type STRING, readings BIGINT, total DOUBLE, emitted BOOLEAN"
+OPEN_SCHEMA = "date STRING, type STRING, readings BIGINT, total DOUBLE"
 LATE_SCHEMA = "landed_day DATE, date STRING, late BIGINT"
 EMITTED_SCHEMA = "date STRING, type STRING, readings BIGINT, avg_value DOUBLE"
 
@@ -42,7 +42,12 @@ def mark_late(rows: DataFrame, prior_max: DataFrame, allowed_days: int) -> DataF
 
 
 def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
-    """The per-batch merge of the streaming daily means."""
+    """The per-batch merge of the streaming daily means.
+
+    Only open (date, type) groups stay in the rewritten state; a group whose date has passed
+    the watermark can no longer change, so it moves to the appended output once. The state is
+    therefore bounded by the dates within the lateness allowance, not by the whole history.
+    """
 
     def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
         rows = reading_records(batch, keep=("landed",), with_day=True).where(F.col("day").isNotNull())
@@ -50,18 +55,13 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
         flagged = mark_late(rows, prior, allowed_days)
         valid = flagged.where(F.col("value").isNotNull())
         kept = with_type(valid.where(~F.col("late")).select("did", "date", "value"), device_lines, "")
-        partial = kept.groupBy("date", "type").agg(
-            F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"), F.lit(False).alias("emitted")
-        )
-        sums = store.read("sums", SUMS_SCHEMA).unionByName(partial).groupBy("date", "type").agg(
-            F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("emitted").alias("emitted")
+        partial = kept.groupBy("date", "type").agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"))
+        sums = store.read("open", OPEN_SCHEMA).unionByName(partial).groupBy("date", "type").agg(
+            F.sum("readings").alias("readings"), F.sum("total").alias("total")
         )
         late_now = valid.where(F.col("late")).groupBy(F.to_date("landed").alias("landed_day"), "date").agg(
             F.count(F.lit(1)).alias("late")
         )
-        late = store.read("late", LATE_SCHEMA).unionByName(late_now).groupBy("landed_day", "date").agg(
-            F.sum("late").alias("late")
-        )
         progress = prior.unionByName(rows.agg(F.max("day").alias("max_day"))).agg(F.max("max_day").alias("max_day"))
         new_max = progress.first()["max_day"]
         sums = sums.persist()
@@ -69,14 +69,13 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
             passed = F.lit(False)
         else:
             passed = F.to_date("date") < F.date_sub(F.lit(new_max), allowed_days)
-        emit_now = sums.where(~F.col("emitted") & passed).select(
+        emit_now = sums.where(passed).select(
             "date", "type", "readings", (F.col("total") / F.col("readings")).alias("avg_value")
         )
-        sums_out = sums.withColumn("emitted", F.col("emitted") | passed)
         store.commit(
             batch_id,
-            replace={"sums": sums_out, "late": late, "progress": progress},
-            append={"emitted": emit_now},
+            replace={"open": sums.where(~passed), "progress": progress},
+            append={"emitted": emit_now, "late": late_now},
         )
         sums.unpersist()
 
@@ -94,8 +93,10 @@ def run_daily_means(spark: SparkSession, landing_dir: str, device_lines: DataFra
 
 def daily_means(store: VersionedStore) -> DataFrame:
     """All (date, type) means so far, emitted or still open."""
-    sums = store.read("sums", SUMS_SCHEMA)
-    return sums.select("date", "type", "readings", (F.col("total") / F.col("readings")).alias("avg_value"))
+    still_open = store.read("open", OPEN_SCHEMA).select(
+        "date", "type", "readings", (F.col("total") / F.col("readings")).alias("avg_value")
+    )
+    return emitted_means(store).unionByName(still_open)
 
 
 def emitted_means(store: VersionedStore) -> DataFrame:
@@ -105,4 +106,6 @@ def emitted_means(store: VersionedStore) -> DataFrame:
 
 def late_counts(store: VersionedStore) -> DataFrame:
     """Late rows dropped so far, per landing day and reading date."""
-    return store.read("late", LATE_SCHEMA)
+    return store.read_appended("late", LATE_SCHEMA).groupBy("landed_day", "date").agg(
+        F.sum("late").alias("late")
+    )

@@ -1,8 +1,8 @@
 """Reading lines per landing hour and device type, as hourly tumbling windows.
 
-Each micro-batch adds its counts to the stored (hour, type) table. Files land in time order, so
-an hour is complete once a line landed at or after its end; complete hours are emitted once to
-an appended table, the rest stay open.
+Each micro-batch adds its counts to the stored open (hour, type) rows. Files land in time order,
+so an hour is complete once a line landed at or after its end; complete hours move once to an
+appended table and leave the state, which therefore holds only the hours still open.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from linework.plans.devices import with_type
 from linework.sources.versioned import VersionedStore
 from linework.streaming.landing import landing_stream, run_batches
 
-HOURS_SCHEMA = "window_start TIMESTAMP_NTZ, type STRING, rows BIGINT, valid BIGINT, undated BIGINT, emitted BOOLEAN"
-EMITTED_SCHEMA = "window_start TIMESTAMP_NTZ, type STRING, rows BIGINT, valid BIGINT, undated BIGINT"
+HOURS_SCHEMA = "window_start TIMESTAMP_NTZ, type STRING, rows BIGINT, valid BIGINT, undated BIGINT"
 PROGRESS_SCHEMA = "max_landed TIMESTAMP_NTZ"
 
 
@@ -27,11 +26,9 @@ def hourly_step(device_lines: DataFrame):
             F.count(F.lit(1)).alias("rows"),
             F.count("value").alias("valid"),
             F.count(F.when(F.col("date").isNull(), 1)).alias("undated"),
-            F.lit(False).alias("emitted"),
         )
-        hours = store.read("hours", HOURS_SCHEMA).unionByName(partial).groupBy("window_start", "type").agg(
+        hours = store.read("open", HOURS_SCHEMA).unionByName(partial).groupBy("window_start", "type").agg(
             F.sum("rows").alias("rows"), F.sum("valid").alias("valid"), F.sum("undated").alias("undated"),
-            F.max("emitted").alias("emitted"),
         ).persist()
         progress = store.read("progress", PROGRESS_SCHEMA).unionByName(
             batch.agg(F.max("landed").alias("max_landed"))
@@ -40,11 +37,10 @@ def hourly_step(device_lines: DataFrame):
         complete = F.lit(False) if latest is None else (
             F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(latest)
         )
-        emit_now = hours.where(~F.col("emitted") & complete).drop("emitted")
         store.commit(
             batch_id,
-            replace={"hours": hours.withColumn("emitted", F.col("emitted") | complete), "progress": progress},
-            append={"emitted": emit_now},
+            replace={"open": hours.where(~complete), "progress": progress},
+            append={"emitted": hours.where(complete)},
         )
         hours.unpersist()
 
@@ -60,9 +56,9 @@ def run_hourly_counts(spark: SparkSession, landing_dir: str, device_lines: DataF
 
 def hourly_counts(store: VersionedStore) -> DataFrame:
     """Every hour so far, complete or still open."""
-    return store.read("hours", HOURS_SCHEMA).drop("emitted")
+    return complete_hours(store).unionByName(store.read("open", HOURS_SCHEMA))
 
 
 def complete_hours(store: VersionedStore) -> DataFrame:
     """Hours emitted once complete."""
-    return store.read_appended("emitted", EMITTED_SCHEMA)
+    return store.read_appended("emitted", HOURS_SCHEMA)

@@ -10,7 +10,8 @@ line_no), at their first landing:
   buckets of the re-sent files (at most ``FILE_BUCKETS`` numbers) filter the stored table, so
   only those bucket folders are read instead of the whole table.
 
-The stored table of file names has one row per file, not per line. Batches commit under their
+The stored list of file names has one row per file, not per line, and only grows by the new
+files of each batch. Batches commit under their
 batch id, so replays after a restart are skipped.
 """
 
@@ -42,18 +43,17 @@ def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
     first = clean.groupBy("file", "line_no").agg(
         F.min_by(F.struct("landed", "did", "date", "value"), "landed").alias("_r")
     ).select("file", "line_no", "_r.*")
-    files_before = store.read("files", FILES_SCHEMA)
+    files_before = store.read_appended("files", FILES_SCHEMA)
     batch_files = batch.select("file").distinct()
     resent = batch_files.join(sized_broadcast(files_before), "file", "left_semi").withColumn("bucket", file_bucket())
     buckets = [r["bucket"] for r in resent.select("bucket").distinct().collect()]
     stored = store.read_appended("clean", STORED_CLEAN_SCHEMA).where(F.col("bucket").isin(buckets))
     stored_resent = stored.join(sized_broadcast(resent), ["bucket", "file"], "left_semi")
     new_rows = first.join(stored_resent.select("file", "line_no"), ["file", "line_no"], "left_anti")
-    files = files_before.unionByName(batch_files.join(sized_broadcast(files_before), "file", "left_anti"))
+    new_files = batch_files.join(sized_broadcast(files_before), "file", "left_anti")
     store.commit(
         batch_id,
-        replace={"files": files},
-        append={"clean": new_rows.withColumn("bucket", file_bucket()), "quarantine": rejected},
+        append={"clean": new_rows.withColumn("bucket", file_bucket()), "quarantine": rejected, "files": new_files},
         partition_by={"clean": ["bucket"]},
     )
 
