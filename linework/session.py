@@ -29,7 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster it must be set, because executors and the driver all read it. Only a local
     session without one gets a private folder, created here.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server's setting is the only source.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        return configured.rstrip("/")
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")

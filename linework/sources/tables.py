@@ -37,10 +37,13 @@ def spread(df: DataFrame) -> DataFrame:
     every line alone. Large inputs split into many tasks already and are returned unchanged,
     so no shuffle is added where the scan is parallel.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep the scan as is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def emp_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ class VersionedStore:
             stored = self.spark.read.parquet(self._path(name))
         except AnalysisException:
             return empty
-        committed = F.broadcast(self._log().select(F.col("version").cast("int").alias("v"), "attempt"))
+        committed = self._log().select(F.col("version").cast("int").alias("v"), "attempt")
         columns = [c.split()[0] for c in schema.split(",")]
         return stored.join(committed, ["v", "attempt"], "left_semi").select(*columns)
 
