@@ -66,8 +66,8 @@ def cast_strict_integer(df: DataFrame, column: str, type_name: str = "int") -> D
 
 
 def cast_lenient_double(df: DataFrame, column: str, into: str | None = None) -> DataFrame:
-    """Type a column as double; values that are not decimal numbers become null."""
-    return df.withColumn(into or column, lenient_double(F.col(column)))
+    """Type a trimmed column as double; values that are not decimal numbers become null."""
+    return df.withColumn(into or column, lenient_double(trim_controls(F.col(column))))
 
 
 def fill_unmatched_label(df: DataFrame, column: str, default: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions import iso_day
+from linework.operators.aggregate import agg_avg_composite_key
 from linework.operators.lookup import join_full_outer, join_left_outer, sized_broadcast
 from linework.operators.order import order_columns
 from linework.operators.records import current_types, device_records, reading_records, registry
@@ -213,8 +214,7 @@ def daily_avg_by_type(device_lines: DataFrame, reading_lines: DataFrame,
     kept = readings.where(
         (F.col("did") > low) & (F.col("did") < high) & F.col("date").isNotNull() & F.col("value").isNotNull()
     ).select("did", "date", "value")
-    typed = with_type(kept, device_lines, default)
-    means = typed.groupBy("date", "type").agg(F.avg("value").alias("avg_value"))
+    means = agg_avg_composite_key(with_type(kept, device_lines, default), ["date", "type"], "value")
     return means.orderBy(*order_columns([("date", "desc"), ("type", "asc")]))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.operators.aggregate import agg_sum_long
 from linework.operators.lookup import join_broadcast_inner, join_left_outer, sized_broadcast
 from linework.operators.order import order_columns
 from linework.operators.records import departments, dept_records, emp_records, salary_value
@@ -160,8 +161,7 @@ def counted_lines(emp_lines: DataFrame, dept_lines: DataFrame, keep: tuple[str,
 
 def dept_salary_total(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
     """Total salary per department name, by name ascending. Numbers sharing a name merge."""
-    counted = counted_lines(emp_lines, dept_lines)
-    totals = counted.groupBy("dname").agg(F.sum("salary").alias("total_salary"))
+    totals = agg_sum_long(counted_lines(emp_lines, dept_lines), ["dname"], "salary", "total_salary")
     return totals.orderBy(*order_columns([("dname", "asc")]))
 
 

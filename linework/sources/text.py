@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linework.functions import field, split_fields, trim_controls
 from linework.operators.lookup import sized_broadcast
 from linework.session import materialize
 
@@ -37,3 +38,28 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], with_landed: bo
 def read_single_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of a one-file table such as the department list or the registry: (line_no, line)."""
     return read_text_lines(spark, paths).select("line_no", "line")
+
+
+def scan_lookup_table(spark: SparkSession, paths: str | list[str], key_pos: int, value_pos: int,
+                      delimiter: str = ",", min_fields: int = 3, keep: str = "first") -> DataFrame:
+    """A side file as a trimmed (seq, key, value) dimension, one row per key.
+
+    Lines are split on ``delimiter`` (a regular expression) with trailing empty fields dropped;
+    lines with fewer than ``min_fields`` fields are skipped. ``keep`` picks the first or last
+    line per key in file order; ``seq`` is that line's position (file, line number).
+    """
+    if keep not in ("first", "last"):
+        raise ValueError("keep must be 'first' or 'last'")
+    lines = read_text_lines(spark, paths)
+    parts = lines.select("file", "line_no", split_fields("line", delimiter).alias("_f")).where(
+        F.size("_f") >= min_fields
+    )
+    rows = parts.select(
+        F.struct("file", "line_no").alias("seq"),
+        trim_controls(field(F.col("_f"), key_pos)).alias("key"),
+        trim_controls(field(F.col("_f"), value_pos)).alias("value"),
+    )
+    pick = F.min_by if keep == "first" else F.max_by
+    return rows.groupBy("key").agg(pick(F.struct("seq", "value"), "seq").alias("_w")).select(
+        F.col("_w.seq").alias("seq"), "key", F.col("_w.value").alias("value")
+    )
