@@ -38,9 +38,7 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[f
     vals = materialize(
         values.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     )
-    stats = materialize(vals.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ))
+    stats = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
     wanted = []
     for p in probs:
         h = F.lit(float(p)) * (F.col("n") - 1)
@@ -52,8 +50,8 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[f
         F.col("n").alias("cnt"),
     )
     is_open = (F.col("cnt") > small) & (F.col("a") < F.col("b"))
+    state = materialize(state)
     for _ in range(max_rounds):
-        state = materialize(state)
         open_ = state.where(is_open)
         if open_.isEmpty():
             break
@@ -69,8 +67,7 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[f
             "g", "k", F.col("vmin").alias("a"), F.col("vmax").alias("b"),
             F.col("_start").alias("below"), F.col("c").alias("cnt"),
         )
-        state = state.where(~is_open).unionByName(found)
-    state = materialize(state)
+        state = materialize(state.where(~is_open).unionByName(found))
     # Resolve: count the distinct values of each final interval and take the rank's value.
     intervals = state.select("g", "a", "b").distinct()
     inside = vals.join(sized_broadcast(intervals), "g").where((F.col("v") >= F.col("a")) & (F.col("v") <= F.col("b")))

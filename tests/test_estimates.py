@@ -131,3 +131,16 @@ def test_exact_quantiles_on_skewed_groups(spark):
         assert r.n == len(vals)
         for name, p in (("q1", 0.25), ("q2", 0.5), ("q3", 0.75)):
             assert math.isclose(r[name], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_sigma_clip_on_the_tables_matches_brute_force(spark, odd):
+    from linework import jobs
+
+    values = typed_values(tables.device_file(spark, odd), tables.reading_file(spark, odd)).select("type", "value")
+    got = {r.type: r for r in jobs.sigma_clipped_mean_by_type(spark, odd).collect()}
+    for t, vals in values.toPandas().groupby("type")["value"]:
+        mean, sd, kept, dropped, rounds = _clip_by_hand(vals.to_numpy())
+        r = got[t]
+        assert (r.kept, r.dropped, r.rounds) == (kept, dropped, rounds)
+        assert math.isclose(r.mean, mean, rel_tol=1e-9)
+        assert math.isclose(r.sd, sd, rel_tol=1e-6, abs_tol=1e-12)
