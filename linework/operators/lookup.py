@@ -40,7 +40,11 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def sized_broadcast(dim: DataFrame, limit_bytes: int | None = None) -> DataFrame:
-    """``dim`` marked for broadcast when its measured size is within the limit, else ``dim``."""
+    """``dim`` marked for broadcast when its measured size is within the limit, else ``dim``.
+
+    Measuring runs ``dim``; when it is an aggregate over a large input, store it first
+    (``linework.session.materialize``) so the join does not compute it a second time.
+    """
     limit = broadcast_limit(dim.sparkSession) if limit_bytes is None else limit_bytes
     if limit < 0:
         return dim

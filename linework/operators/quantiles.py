@@ -28,12 +28,16 @@ def _locate(intervals: DataFrame, counts: DataFrame, keys: list[str]) -> DataFra
 
 
 def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[float],
-                    names: Sequence[str], buckets: int = 1024, small: int = 4096,
+                    names: Sequence[str], buckets: int = 16384, small: int = 16384,
                     max_rounds: int = 16) -> DataFrame:
     """Per group: ``n`` and one column per name, the quantile at each probability.
 
     A quantile is interpolated linearly between the values at 0-based sorted positions
     ``floor(p*(n-1))`` and the next one. Nulls are ignored.
+
+    Each round divides an interval into ``buckets`` parts, so a group of N values needs about
+    log(N / small) / log(buckets) rounds: two for ten billion values with the defaults. Every
+    round and the final step handle at most ``buckets`` or ``small`` rows per interval.
     """
     vals = materialize(
         values.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())

@@ -210,7 +210,7 @@ def reading_anomaly_model(reading_lines: DataFrame, train_share: float = 0.8, th
     deviations = train.join(sized_broadcast(medians.select("did", "median")), "did").groupBy("did").agg(
         F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 1000).alias("mad")
     )
-    model = medians.join(deviations, "did")
+    model = materialize(medians.join(deviations, "did"))
     scale = F.lit(MAD_TO_SD) * F.col("mad")
     distance = F.abs(F.col("value") - F.col("median"))
     score = F.when(scale > 0, distance / scale).when(distance == 0, F.lit(0.0)).otherwise(F.lit(float("inf")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linework.operators.lookup import sized_broadcast
 from linework.operators.records import reading_records
 from linework.plans.devices import DEVICE_SQL_PREFIX, iso_dated, with_type
+from linework.session import materialize
 
 # Origin of the day axis of the trend fit.
 TREND_ORIGIN = "2025-03-03"
@@ -316,7 +317,8 @@ def typed_values(device_lines: DataFrame, reading_lines: DataFrame, keep: tuple[
 def value_histogram_by_type(device_lines: DataFrame, reading_lines: DataFrame, bins: int = 10) -> DataFrame:
     """``bins`` equal-width bins per type over [min, max]; the maximum falls in the last bin."""
     values = typed_values(device_lines, reading_lines).select("type", "value")
-    bounds = values.groupBy("type").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    # Stored once: measuring it for the broadcast must not repeat the pass over all readings.
+    bounds = materialize(values.groupBy("type").agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
     width = F.col("hi") - F.col("lo")
     raw = F.floor(F.lit(bins) * (F.col("value") - F.col("lo")) / width).cast("int")
     binned = values.join(sized_broadcast(bounds), "type").select(
@@ -332,7 +334,7 @@ def value_histogram_by_type(device_lines: DataFrame, reading_lines: DataFrame, b
 def outlier_readings(device_lines: DataFrame, reading_lines: DataFrame, sigmas: float = 4.0) -> DataFrame:
     """Readings more than ``sigmas`` population standard deviations from their type's mean."""
     values = typed_values(device_lines, reading_lines, keep=("file", "line_no"))
-    stats = values.groupBy("type").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd"))
+    stats = materialize(values.groupBy("type").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd")))
     joined = values.join(sized_broadcast(stats), "type")
     far = joined.where(F.abs(F.col("value") - F.col("mean")) > F.lit(sigmas) * F.col("sd"))
     return far.select(
