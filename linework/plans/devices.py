@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linework.functions import iso_day
 from linework.operators.aggregate import agg_avg_composite_key
-from linework.operators.lookup import join_full_outer, join_left_outer, sized_broadcast
+from linework.operators.lookup import join_full_outer, sized_broadcast
 from linework.operators.order import order_columns
 from linework.operators.records import current_types, device_records, reading_records, registry
 from linework.operators.union import union_tagged_sources
@@ -152,12 +152,26 @@ def types_by_did(device_lines: DataFrame) -> DataFrame:
 
 def with_type(readings: DataFrame, device_lines: DataFrame, default: str | None = "") -> DataFrame:
     """Readings with their device's current type; ``default`` for unregistered ids."""
-    joined = join_left_outer(readings, types_by_did(device_lines), "did")
+    return join_types(readings, sized_broadcast(types_by_did(device_lines)), default)
+
+
+def join_types(readings: DataFrame, types: DataFrame, default: str | None = "") -> DataFrame:
+    """Readings left-joined to a prepared (did, type) table, for jobs that reuse one registry."""
+    joined = readings.join(types, "did", "left")
     if default is None:
         return joined
     return joined.withColumn("type", F.coalesce(F.col("type"), F.lit(default)))
 
 
+def prepared_types(device_lines: DataFrame) -> DataFrame:
+    """The registry as (did, type), stored once and marked for broadcast if small enough.
+
+    Streaming jobs call this once per run and join every micro-batch to the result, instead
+    of parsing and measuring the registry again for each batch.
+    """
+    return sized_broadcast(materialize(types_by_did(device_lines)))
+
+
 def device_records_table(device_lines: DataFrame) -> DataFrame:
     """Every registry line with three or more fields, typed."""
     return device_records(device_lines)

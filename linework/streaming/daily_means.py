@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linework.operators.lookup import sized_broadcast
 from linework.operators.records import reading_records
-from linework.plans.devices import with_type
+from linework.plans.devices import join_types, prepared_types
 from linework.sources.versioned import VersionedStore
 from linework.streaming.landing import landing_stream, run_batches
 
@@ -49,12 +49,14 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
     therefore bounded by the dates within the lateness allowance, not by the whole history.
     """
 
+    types = prepared_types(device_lines)
+
     def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
         rows = reading_records(batch, keep=("landed",), with_day=True).where(F.col("day").isNotNull())
         prior = store.read("progress", PROGRESS_SCHEMA)
         flagged = mark_late(rows, prior, allowed_days)
         valid = flagged.where(F.col("value").isNotNull())
-        kept = with_type(valid.where(~F.col("late")).select("did", "date", "value"), device_lines, "")
+        kept = join_types(valid.where(~F.col("late")).select("did", "date", "value"), types, "")
         partial = kept.groupBy("date", "type").agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"))
         sums = store.read("open", OPEN_SCHEMA).unionByName(partial).groupBy("date", "type").agg(
             F.sum("readings").alias("readings"), F.sum("total").alias("total")

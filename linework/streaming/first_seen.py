@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linework.operators.lookup import sized_broadcast
 from linework.operators.records import current_types, reading_records
+from linework.session import materialize
 from linework.sources.versioned import VersionedStore
 from linework.streaming.landing import landing_stream, run_batches
 
@@ -20,7 +21,9 @@ ALERT_SCHEMA = "did INT, first_landed TIMESTAMP_NTZ, first_file STRING"
 
 
 def first_seen_step(device_lines: DataFrame):
-    known = current_types(device_lines).select(F.col("id").alias("did"), F.lit(True).alias("_known"))
+    known = sized_broadcast(materialize(
+        current_types(device_lines).select(F.col("id").alias("did"), F.lit(True).alias("_known"))
+    ))
 
     def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
         firsts = reading_records(batch, keep=("landed", "file")).groupBy("did").agg(
@@ -29,13 +32,11 @@ def first_seen_step(device_lines: DataFrame):
         before = store.read("seen", SEEN_SCHEMA)
         new_ids = firsts.join(before.select("did"), "did", "left_anti")
         merged = before.select("did", F.struct(F.col("first_landed").alias("landed"), F.col("first_file").alias("file")).alias("_first")).unionByName(firsts)
-        seen = merged.groupBy("did").agg(F.min("_first").alias("_first")).join(
-            sized_broadcast(known), "did", "left"
-        ).select(
+        seen = merged.groupBy("did").agg(F.min("_first").alias("_first")).join(known, "did", "left").select(
             "did", F.col("_first.landed").alias("first_landed"), F.col("_first.file").alias("first_file"),
             F.coalesce(F.col("_known"), F.lit(False)).alias("registered"),
         )
-        alerts = new_ids.join(sized_broadcast(known), "did", "left_anti").select(
+        alerts = new_ids.join(known, "did", "left_anti").select(
             "did", F.col("_first.landed").alias("first_landed"), F.col("_first.file").alias("first_file")
         )
         store.commit(batch_id, replace={"seen": seen}, append={"alerts": alerts})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.records import reading_records
-from linework.plans.devices import with_type
+from linework.plans.devices import join_types, prepared_types
 from linework.sources.versioned import VersionedStore
 from linework.streaming.landing import landing_stream, run_batches
 
@@ -20,8 +20,10 @@ PROGRESS_SCHEMA = "max_landed TIMESTAMP_NTZ"
 
 
 def hourly_step(device_lines: DataFrame):
+    types = prepared_types(device_lines)
+
     def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
-        rows = with_type(reading_records(batch, keep=("landed",)), device_lines, "")
+        rows = join_types(reading_records(batch, keep=("landed",)), types, "")
         partial = rows.groupBy(F.date_trunc("hour", "landed").alias("window_start"), "type").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("value").alias("valid"),
