@@ -24,11 +24,16 @@ LOG_SCHEMA = "version BIGINT, attempt STRING"
 
 
 class VersionedStore:
-    """State of an incremental job under ``root`` (a folder shared by the cluster)."""
+    """State of an incremental job under ``root`` (a folder shared by the cluster).
+
+    A store has one writer at a time (one job or one streaming query); it remembers its last
+    commit instead of re-reading the log for every table it reads.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known_last: tuple[int, str | None] | None = None
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -40,8 +45,10 @@ class VersionedStore:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _last(self) -> tuple[int, str | None]:
-        row = self._log().agg(F.max_by("attempt", "version").alias("a"), F.max("version").alias("v")).first()
-        return (-1, None) if row["v"] is None else (int(row["v"]), row["a"])
+        if self._known_last is None:
+            row = self._log().agg(F.max_by("attempt", "version").alias("a"), F.max("version").alias("v")).first()
+            self._known_last = (-1, None) if row["v"] is None else (int(row["v"]), row["a"])
+        return self._known_last
 
     def last_version(self) -> int:
         """The highest committed version, or -1 before the first commit."""
@@ -82,3 +89,4 @@ class VersionedStore:
             writer.parquet(f"{self._path(name)}/v={version}/attempt={attempt}")
         log = self.spark.createDataFrame([(version, attempt)], LOG_SCHEMA)
         log.write.mode("append").parquet(self._path("_log"))
+        self._known_last = (version, attempt)
