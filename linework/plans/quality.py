@@ -103,9 +103,11 @@ FROM rall GROUP BY 1
 def duplicate_readings(reading_lines: DataFrame) -> DataFrame:
     """(did, date, value) combinations on two or more valid rows, with copies and distinct files."""
     valid = reading_records(reading_lines, keep=("file",)).where(F.col("value").isNotNull())
+    # Count per file first, then per reading: distinct files without expanding every row.
+    per_file = valid.groupBy("did", "date", "value", "file").agg(F.count(F.lit(1)).alias("n"))
     return (
-        valid.groupBy("did", "date", "value")
-        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("file").alias("files"))
+        per_file.groupBy("did", "date", "value")
+        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"))
         .where(F.col("copies") >= 2)
     )
 

@@ -224,9 +224,11 @@ def type_date_rollup(device_lines: DataFrame, reading_lines: DataFrame) -> DataF
 
 def daily_device_count_by_type(device_lines: DataFrame, reading_lines: DataFrame) -> DataFrame:
     """Distinct reporting devices and readings per (date, type)."""
-    return dated_typed(device_lines, reading_lines).groupBy("date", "type").agg(
-        F.countDistinct("did").alias("devices"), F.count(F.lit(1)).alias("readings")
+    # Count per device first, then per (date, type): distinct devices without expanding rows.
+    per_device = dated_typed(device_lines, reading_lines).groupBy("date", "type", "did").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    return per_device.groupBy("date", "type").agg(F.count(F.lit(1)).alias("devices"), F.sum("n").alias("readings"))
 
 
 def daily_sums_by_type(device_lines: DataFrame, reading_lines: DataFrame) -> DataFrame:
