@@ -128,9 +128,13 @@ def resent_files(reading_lines: DataFrame) -> DataFrame:
 
 
 def reading_lines_deduped(reading_lines: DataFrame) -> DataFrame:
-    """Each (file, line_no) once, at its earliest landing; the text is the same in all copies."""
-    return reading_lines.groupBy("file", "line_no").agg(
-        F.min("landed").alias("landed"), F.min("line").alias("line")
+    """Each (file, line_no) once, at its earliest landing; the text is the same in all copies.
+
+    The line is a grouping key rather than an aggregate, so the aggregation buffer holds only
+    the landing time and Spark aggregates by hash instead of sorting the whole table.
+    """
+    return reading_lines.groupBy("file", "line_no", "line").agg(F.min("landed").alias("landed")).select(
+        "file", "line_no", "landed", "line"
     )
 
 
@@ -138,7 +142,9 @@ def daily_avg_by_type_deduped(device_lines: DataFrame, reading_lines: DataFrame)
     """Daily means per (date, type) over all ids, each file position counted once."""
     readings = reading_records(reading_lines, keep=("file", "line_no"))
     kept = readings.where(F.col("date").isNotNull() & F.col("value").isNotNull())
-    once = kept.dropDuplicates(["file", "line_no"]).select("did", "date", "value")
+    # Copies of a position carry the same line, hence the same parsed fields: a distinct over
+    # them keeps one per position with a hash aggregation.
+    once = kept.select("file", "line_no", "did", "date", "value").distinct().select("did", "date", "value")
     return with_type(once, device_lines, "").groupBy("date", "type").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("value").alias("avg_value")
     )
