@@ -276,3 +276,7 @@ def undated_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reading_landing_delay(tables.reading_file(spark, data_dir))
+
+
+def type_guess_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.type_guess_holdout_accuracy(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))

@@ -135,9 +135,8 @@ def orphan_device_type_guess(device_lines: DataFrame, reading_lines: DataFrame,
     )
 
 
-def type_guess_accuracy(device_lines: DataFrame, reading_lines: DataFrame, holdout: float = 0.25,
-                        seed: int = 11) -> float:
-    """Share of registered devices whose type is guessed right when held out of training."""
+def _held_out_guesses(device_lines: DataFrame, reading_lines: DataFrame, holdout: float, seed: int) -> DataFrame:
+    """Registered devices held out of training (a fixed hash share), with their guessed type."""
     profiles = _typed_profiles(device_lines, reading_lines).where(F.col("type").isNotNull())
     bucket = F.pmod(F.xxhash64(F.lit(seed), "did"), F.lit(1000)) < F.lit(int(holdout * 1000))
     train, test = profiles.where(~bucket), profiles.where(bucket)
@@ -145,11 +144,31 @@ def type_guess_accuracy(device_lines: DataFrame, reading_lines: DataFrame, holdo
     fitted = Pipeline(stages=[assembler, indexer, forest]).fit(train)
     labels = fitted.stages[1].labels
     to_type = IndexToString(inputCol="prediction", outputCol="guessed_type", labels=labels)
-    scored = to_type.transform(fitted.transform(test))
+    return to_type.transform(fitted.stages[2].transform(assembler.transform(test)))
+
+
+def type_guess_accuracy(device_lines: DataFrame, reading_lines: DataFrame, holdout: float = 0.25,
+                        seed: int = 11) -> float:
+    """Share of registered devices whose type is guessed right when held out of training."""
+    scored = _held_out_guesses(device_lines, reading_lines, holdout, seed)
     row = scored.agg(F.avg((F.col("guessed_type") == F.col("type")).cast("double")).alias("acc")).first()
     return float(row["acc"] or 0.0)
 
 
+def type_guess_holdout_accuracy(device_lines: DataFrame, reading_lines: DataFrame, holdout: float = 0.25,
+                                seed: int = 11) -> DataFrame:
+    """Per registered type: held-out devices, how many got their own type back, and that share.
+
+    Tells which guesses of ``orphan_device_type_guess`` can be trusted: a type whose held-out
+    devices are rarely recognised should not be assigned to unregistered devices blindly.
+    """
+    scored = _held_out_guesses(device_lines, reading_lines, holdout, seed)
+    return scored.groupBy("type").agg(
+        F.count(F.lit(1)).alias("held_out"),
+        F.count(F.when(F.col("guessed_type") == F.col("type"), 1)).alias("correct"),
+    ).withColumn("accuracy", F.col("correct") / F.col("held_out"))
+
+
 def daily_avg_forecast_by_type(device_lines: DataFrame, reading_lines: DataFrame, horizon: int = 7,
                                window_days: int = 28) -> DataFrame:
     """Forecast each type's daily mean for the ``horizon`` days after the feed's last reading day.

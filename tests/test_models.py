@@ -49,3 +49,12 @@ def test_anomaly_scores_only_later_landings(spark, odd):
     assert scored.where(F.col("anomalous") & (F.col("score") <= 4)).count() == 0
     share = scored.agg(F.avg(F.col("anomalous").cast("double"))).first()[0]
     assert 0 <= share < 0.1
+
+
+def test_holdout_accuracy_per_type(spark, sf001):
+    out = jobs.type_guess_holdout_accuracy(spark, sf001).collect()
+    assert out and all(0 <= r.correct <= r.held_out and 0.0 <= r.accuracy <= 1.0 for r in out)
+    total = sum(r.held_out for r in out)
+    overall = sum(r.correct for r in out) / total
+    direct = models.type_guess_accuracy(tables.device_file(spark, sf001), tables.reading_file(spark, sf001))
+    assert abs(overall - direct) < 1e-9
