@@ -1,4 +1,4 @@
-"""Hand-traced inputs with dirty rows: the three reference reports and the lines that must fail."""
+"""Hand-traced inputs with dirty rows: the three report jobs and the lines that must fail."""
 
 from __future__ import annotations
 

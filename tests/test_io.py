@@ -61,16 +61,16 @@ def test_command_line_runs_the_three_reports_from_text(spark, tmp_path):
     _write(tmp_path / "dept.txt", DEPT)
     _write(tmp_path / "emp.txt", EMP)
     _write(tmp_path / "device.txt", DEVICE)
-    _write(tmp_path / "dvalues.txt", READING)
+    _write(tmp_path / "readings.txt", READING)
     out = run(spark, ["salary", "--emp", str(tmp_path / "emp.txt"), "--dept", str(tmp_path / "dept.txt"),
                       "--out", str(tmp_path / "app")])
     assert [r.line for r in read_report_lines(spark, out).orderBy("pos").collect()] == ["ALPHA\t70", "BETA\t50"]
     out = run(spark, ["undated-totals", "--devices", str(tmp_path / "device.txt"), "--readings",
-                      str(tmp_path / "dvalues.txt"), "--out", str(tmp_path / "iot1")])
+                      str(tmp_path / "readings.txt"), "--out", str(tmp_path / "undated")])
     assert [r.line for r in read_report_lines(spark, out).orderBy("pos").collect()] == [
         "unknown\t8.0", "IDLE\t0.0", "D\t16.0", "C\t0.0", "B\t4.0", "A\t3.75"]
     out = run(spark, ["daily-means", "--devices", str(tmp_path / "device.txt"), "--readings",
-                      str(tmp_path / "dvalues.txt"), "--out", str(tmp_path / "iot2")])
+                      str(tmp_path / "readings.txt"), "--out", str(tmp_path / "daily")])
     assert [r.line for r in read_report_lines(spark, out).orderBy("pos").collect()] == [
         "2020-01-02\t\t7.0", "2020-01-02\tB\t5.0", "2020-01-02\tC\t10.0", "2020-01-01\tA\t3.0"]
     with pytest.raises(Exception):
