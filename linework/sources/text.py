@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.functions import field, split_fields, trim_controls
+from linework.functions import comma_fields, field, split_fields, trim_controls, whitespace_fields
 from linework.operators.lookup import sized_broadcast
 from linework.session import materialize
 
@@ -63,3 +63,16 @@ def scan_lookup_table(spark: SparkSession, paths: str | list[str], key_pos: int,
     return rows.groupBy("key").agg(pick(F.struct("seq", "value"), "seq").alias("_w")).select(
         F.col("_w.seq").alias("seq"), "key", F.col("_w.value").alias("value")
     )
+
+
+def scan_comma_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Comma-separated text files as (file, line_no, fields); quotes are ordinary characters and
+    trailing empty fields are dropped."""
+    return read_text_lines(spark, paths).select("file", "line_no", comma_fields("line").alias("fields"))
+
+
+def scan_whitespace_records(spark: SparkSession, paths: str | list[str], with_landed: bool = False) -> DataFrame:
+    """Text files split on runs of whitespace as (file, line_no, [landed,] fields)."""
+    lines = read_text_lines(spark, paths, with_landed=with_landed)
+    landed = ["landed"] if with_landed else []
+    return lines.select("file", "line_no", *landed, whitespace_fields("line").alias("fields"))

@@ -101,3 +101,17 @@ def test_lookup_table_from_text(spark, tmp_path):
     assert sorted((r.key, r.value, r.seq.line_no) for r in first.collect()) == [("10", "ALPHA", 1), ("20", "BETA", 4)]
     last = scan_lookup_table(spark, str(tmp_path / "dept.txt"), 1, 2, keep="last")
     assert sorted((r.key, r.value) for r in last.collect()) == [("10", "LATER"), ("20", "BETA")]
+
+
+def test_record_scans_from_text(spark, tmp_path):
+    from linework.operators.clean import filter_min_fields
+    from linework.sources.text import scan_comma_records, scan_whitespace_records
+
+    (tmp_path / "emp.csv").write_text('1,"a,b",100,10\n2,b,,20,,\n\n', encoding="utf-8")
+    (tmp_path / "r.txt").write_text("7 \\N 1.5\n8\t2020-01-01  2 x \nshort\n", encoding="utf-8")
+    commas = sorted((r.line_no, r.fields) for r in scan_comma_records(spark, str(tmp_path / "emp.csv")).collect())
+    assert commas == [(1, ["1", '"a', 'b"', "100", "10"]), (2, ["2", "b", "", "20"]), (3, [])]
+    spaces = scan_whitespace_records(spark, str(tmp_path / "r.txt"), with_landed=True)
+    assert sorted((r.line_no, r.fields) for r in filter_min_fields(spaces, 3).collect()) == [
+        (1, ["7", "\\N", "1.5"]), (2, ["8", "2020-01-01", "2", "x"])]
+    assert spaces.where(F.col("landed").isNull()).count() == 0
