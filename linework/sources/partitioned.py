@@ -8,7 +8,6 @@ dynamic partition overwrite: a rerun replaces only the days present in its input
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linework.operators.records import reading_records
 
@@ -20,15 +19,15 @@ def readings_by_day(reading_lines: DataFrame) -> DataFrame:
     return reading_records(reading_lines, with_day=True).select(*READING_DAY_COLUMNS)
 
 
-def write_by_day(readings: DataFrame, path: str, files_per_day: int = 4) -> None:
+def write_by_day(readings: DataFrame, path: str) -> None:
     """Write readings partitioned by day, replacing only the days being written.
 
-    Rows of one day spread over ``files_per_day`` tasks by a hash of their position, so a busy
-    day is written in parallel and each day gets a bounded number of files.
+    The ``rebalance`` hint lets adaptive execution cut the rows of each day into partitions of
+    the advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``): a busy day is
+    written by many tasks and a quiet one by few, so file sizes stay even at any scale.
     """
-    spread = F.pmod(F.xxhash64("file", "line_no"), F.lit(files_per_day))
     (
-        readings.repartition("day", spread)
+        readings.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
