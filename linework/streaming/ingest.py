@@ -53,7 +53,11 @@ def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
     new_files = batch_files.join(sized_broadcast(files_before), "file", "left_anti")
     store.commit(
         batch_id,
-        append={"clean": new_rows.withColumn("bucket", file_bucket()), "quarantine": rejected, "files": new_files},
+        append={
+            "clean": new_rows.withColumn("bucket", file_bucket()).hint("rebalance", "bucket"),
+            "quarantine": rejected,
+            "files": new_files,
+        },
         partition_by={"clean": ["bucket"]},
     )
 
