@@ -45,11 +45,13 @@ def run(spark: SparkSession, argv: list[str]) -> str:
     parser.add_argument("--readings", help="reading files")
     parser.add_argument("--out", required=True, help="output folder for the text report")
     parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
+    parser.add_argument("--fail-on-short-lines", action="store_true",
+                        help="salary: fail on an employee line with fewer than four fields")
     args = parser.parse_args(argv)
     if args.report == "salary":
         if not args.tables and not (args.emp and args.dept):
             parser.error("salary needs --tables or both --emp and --dept")
-        report = salary.dept_salary_total(*_salary_inputs(spark, args))
+        report = salary.dept_salary_total(*_salary_inputs(spark, args), fail_on_short=args.fail_on_short_lines)
     else:
         if not args.tables and not (args.devices and args.readings):
             parser.error(f"{args.report} needs --tables or both --devices and --readings")

@@ -151,17 +151,31 @@ FROM emp_file GROUP BY line HAVING COUNT(*) >= 2
 """
 
 
-def counted_lines(emp_lines: DataFrame, dept_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Employee lines the salary report counts: deptno, dname, loc, salary and ``keep`` columns."""
-    emp = emp_records(emp_lines).where(F.col("sal") != "")
+def counted_lines(emp_lines: DataFrame, dept_lines: DataFrame, keep: tuple[str, ...] = (),
+                  fail_on_short: bool = False) -> DataFrame:
+    """Employee lines the salary report counts: deptno, dname, loc, salary and ``keep`` columns.
+
+    By default a line with fewer than four fields matches no department. ``fail_on_short``
+    makes such a line fail the job instead, for exports where it signals a broken file.
+    """
+    emp = emp_records(emp_lines)
+    if fail_on_short:
+        emp = emp.withColumnRenamed("n_fields", "fields_count").where(
+            F.when(F.col("fields_count") >= 4, F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("employee line has fewer than 4 fields: "), F.col("file"),
+                                       F.lit(":"), F.col("line_no").cast("string"))).cast("boolean")
+            )
+        )
+    emp = emp.where(F.col("sal") != "")
     depts = departments(dept_lines).select("deptno", "dname", "loc")
     joined = join_broadcast_inner(emp.select("deptno", "sal", *keep), depts, "deptno")
     return joined.select("deptno", "dname", "loc", *keep, salary_value("sal").alias("salary"))
 
 
-def dept_salary_total(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
+def dept_salary_total(emp_lines: DataFrame, dept_lines: DataFrame, fail_on_short: bool = False) -> DataFrame:
     """Total salary per department name, by name ascending. Numbers sharing a name merge."""
-    totals = agg_sum_long(counted_lines(emp_lines, dept_lines), ["dname"], "salary", "total_salary")
+    counted = counted_lines(emp_lines, dept_lines, fail_on_short=fail_on_short)
+    totals = agg_sum_long(counted, ["dname"], "salary", "total_salary")
     return totals.orderBy(*order_columns([("dname", "asc")]))
 
 

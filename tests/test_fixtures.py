@@ -68,3 +68,11 @@ def test_overflowing_reading_id_fails(spark):
     for report in (devices.undated_total_by_type, devices.daily_avg_by_type):
         with pytest.raises(Exception, match="device id"):
             report(single_file(spark, DEVICE), readings).collect()
+
+
+@pytest.mark.parametrize("line", ["", "7,g,100,"])
+def test_short_employee_line_fails_only_when_asked(spark, line):
+    emp = export_files(spark, EMP + [line])
+    assert rows(salary.dept_salary_total(emp, single_file(spark, DEPT))) == [("ALPHA", 70), ("BETA", 50)]
+    with pytest.raises(Exception, match="fewer than 4 fields"):
+        salary.dept_salary_total(emp, single_file(spark, DEPT), fail_on_short=True).collect()
