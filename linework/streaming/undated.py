@@ -21,8 +21,13 @@ TOTALS_SCHEMA = "type STRING, total_value DOUBLE"
 
 def run_undated_totals(spark: SparkSession, landing_dir: str, device_lines: DataFrame, state_dir: str,
                        checkpoint_dir: str, files_per_trigger: int = 1, low: int = 0, high: int = 1000,
-                       default: str = "unknown") -> VersionedStore:
-    """Process every landed file; the store's ``totals`` table holds the current result."""
+                       default: str = "unknown", state_partitions: int = 8) -> VersionedStore:
+    """Process every landed file; the store's ``totals`` table holds the current result.
+
+    The running sums have one row per device type, so the state store needs only a few
+    partitions (``state_partitions``); Spark fixes that number in the checkpoint on the first
+    run, so it is set when the query starts and the session's setting is restored afterwards.
+    """
     store = VersionedStore(spark, state_dir)
     devices = current_types(device_lines).where((F.col("id") > low) & (F.col("id") < high))
     devices = devices.withColumnRenamed("id", "did")
@@ -43,13 +48,18 @@ def run_undated_totals(spark: SparkSession, landing_dir: str, device_lines: Data
         )
         store.commit(batch_id, replace={"totals": result})
 
-    query = (
-        running.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (
+            running.writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return store
 
