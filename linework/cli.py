@@ -26,13 +26,15 @@ from linework.sources.text import read_single_file_lines, read_text_lines
 def _salary_inputs(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
     if args.tables:
         return tables.emp_file(spark, args.tables), tables.dept_file(spark, args.tables)
-    return read_text_lines(spark, args.emp), read_single_file_lines(spark, args.dept)
+    # Employee lines are only summed, so they need no line numbers; the list needs them.
+    return read_text_lines(spark, args.emp, numbered=False), read_single_file_lines(spark, args.dept)
 
 
 def _device_inputs(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
     if args.tables:
         return tables.device_file(spark, args.tables), tables.reading_file(spark, args.tables)
-    return read_single_file_lines(spark, args.devices), read_text_lines(spark, args.readings, with_landed=True)
+    readings = read_text_lines(spark, args.readings, with_landed=True, numbered=False)
+    return read_single_file_lines(spark, args.devices), readings
 
 
 def run(spark: SparkSession, argv: list[str]) -> str:

@@ -16,8 +16,22 @@ from linework.operators.lookup import sized_broadcast
 from linework.session import materialize
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str], with_landed: bool = False) -> DataFrame:
-    """Lines of text files as (file, line_no, [landed,] line); line_no is 1-based per file."""
+def read_text_lines(spark: SparkSession, paths: str | list[str], with_landed: bool = False,
+                    numbered: bool = True) -> DataFrame:
+    """Lines of text files as (file, line_no, [landed,] line); line_no is 1-based per file.
+
+    Numbering needs two passes over a stored copy of the lines. Jobs that never use line
+    positions (sums over employee or reading files) pass ``numbered=False`` and get a null
+    ``line_no`` from a single streaming scan instead.
+    """
+    if not numbered:
+        plain = spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            *([F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed")] if with_landed else []),
+            F.col("value").alias("line"),
+        )
+        return plain
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_start"),

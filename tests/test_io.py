@@ -108,3 +108,10 @@ def test_undated_report_lines_follow_the_report(spark, odd):
     for line, row in zip(lines, report):
         name, total = line.line.split("\t")
         assert name == row.type and abs(float(total) - row.total_value) <= 1e-9 * max(1.0, abs(row.total_value))
+
+
+def test_unnumbered_text_lines_keep_every_line(spark, tmp_path):
+    _write(tmp_path / "a.txt", ["x 1", "", "y 2"])
+    got = read_text_lines(spark, str(tmp_path / "a.txt"), with_landed=True, numbered=False).collect()
+    assert sorted(r.line for r in got) == ["", "x 1", "y 2"]
+    assert all(r.line_no is None and r.landed is not None for r in got)
