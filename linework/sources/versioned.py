@@ -79,13 +79,17 @@ class VersionedStore:
                partition_by: Mapping[str, list[str]] | None = None) -> None:
         """Write every table for ``version`` into a new attempt, then record it as committed.
 
-        ``partition_by`` names partition columns per table, so readers can prune folders.
+        ``partition_by`` names partition columns per table, so readers can prune folders. Other
+        tables are rebalanced, so adaptive execution writes a small state table as one file
+        and a large one in advisory-size parts; the number of files then follows the data, not
+        the shuffle partition count of each micro-batch.
         """
         attempt = "a" + uuid.uuid4().hex[:12]
         for name, df in {**(replace or {}), **(append or {})}.items():
-            writer = df.write.mode("errorifexists")
             if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
+                writer = df.write.mode("errorifexists").partitionBy(*partition_by[name])
+            else:
+                writer = df.hint("rebalance").write.mode("errorifexists")
             writer.parquet(f"{self._path(name)}/v={version}/attempt={attempt}")
         log = self.spark.createDataFrame([(version, attempt)], LOG_SCHEMA)
         log.write.mode("append").parquet(self._path("_log"))
