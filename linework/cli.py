@@ -37,7 +37,7 @@ def _device_inputs(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
     return read_single_file_lines(spark, args.devices), readings
 
 
-def run(spark: SparkSession, argv: list[str]) -> str:
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linework", description=__doc__.splitlines()[0])
     parser.add_argument("report", choices=["salary", "undated-totals", "daily-means"])
     parser.add_argument("--tables", help="folder of Parquet line tables instead of text files")
@@ -49,14 +49,26 @@ def run(spark: SparkSession, argv: list[str]) -> str:
     parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
     parser.add_argument("--fail-on-short-lines", action="store_true",
                         help="salary: fail on an employee line with fewer than four fields")
+    return parser
+
+
+def check(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    """Reject argument combinations a report cannot run with, before Spark starts."""
+    if args.tables:
+        return
+    if args.report == "salary" and not (args.emp and args.dept):
+        parser.error("salary needs --tables or both --emp and --dept")
+    if args.report != "salary" and not (args.devices and args.readings):
+        parser.error(f"{args.report} needs --tables or both --devices and --readings")
+
+
+def run(spark: SparkSession, argv: list[str]) -> str:
+    parser = build_parser()
     args = parser.parse_args(argv)
+    check(parser, args)
     if args.report == "salary":
-        if not args.tables and not (args.emp and args.dept):
-            parser.error("salary needs --tables or both --emp and --dept")
         report = salary.dept_salary_total(*_salary_inputs(spark, args), fail_on_short=args.fail_on_short_lines)
     else:
-        if not args.tables and not (args.devices and args.readings):
-            parser.error(f"{args.report} needs --tables or both --devices and --readings")
         device_lines, reading_lines = _device_inputs(spark, args)
         build = devices.undated_total_by_type if args.report == "undated-totals" else devices.daily_avg_by_type
         report = build(device_lines, reading_lines)
@@ -65,9 +77,12 @@ def run(spark: SparkSession, argv: list[str]) -> str:
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    parser = build_parser()
+    check(parser, parser.parse_args(argv))
     spark = build_session("linework")
     try:
-        run(spark, list(sys.argv[1:] if argv is None else argv))
+        run(spark, argv)
     finally:
         spark.stop()
     return 0
