@@ -47,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--readings", help="reading files")
     parser.add_argument("--out", required=True, help="output folder for the text report")
     parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
+    parser.add_argument("--single-file", action="store_true", help="write the report as one part file")
     parser.add_argument("--fail-on-short-lines", action="store_true",
                         help="salary: fail on an employee line with fewer than four fields")
     return parser
@@ -72,7 +73,8 @@ def run(spark: SparkSession, argv: list[str]) -> str:
         device_lines, reading_lines = _device_inputs(spark, args)
         build = devices.undated_total_by_type if args.report == "undated-totals" else devices.daily_avg_by_type
         report = build(device_lines, reading_lines)
-    write_report(report, args.out, mode="overwrite" if args.replace else "errorifexists")
+    write_report(report, args.out, mode="overwrite" if args.replace else "errorifexists",
+                 single_file=args.single_file)
     return args.out
 
 

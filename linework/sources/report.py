@@ -23,12 +23,19 @@ def report_line(columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
 
 
-def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_report(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write a sorted report as text lines. ``errorifexists`` refuses an existing folder,
-    ``overwrite`` replaces it; a rerun over the same input writes the same lines."""
+    ``overwrite`` replaces it; a rerun over the same input writes the same lines.
+
+    ``single_file`` writes one part file: the sorted partitions are concatenated in order, so
+    the file keeps the report's order. Use it for reports small enough for one task.
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}")
-    df.select(report_line(df.columns).alias("value")).write.mode(mode).text(path)
+    lines = df.select(report_line(df.columns).alias("value"))
+    if single_file:
+        lines = lines.coalesce(1)
+    lines.write.mode(mode).text(path)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:

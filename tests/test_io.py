@@ -115,3 +115,13 @@ def test_unnumbered_text_lines_keep_every_line(spark, tmp_path):
     got = read_text_lines(spark, str(tmp_path / "a.txt"), with_landed=True, numbered=False).collect()
     assert sorted(r.line for r in got) == ["", "x 1", "y 2"]
     assert all(r.line_no is None and r.landed is not None for r in got)
+
+
+def test_single_file_report_keeps_order(spark, tmp_path):
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).alias("k")).repartition(9).orderBy(F.desc("k"))
+    out = tmp_path / "one"
+    write_report(df, str(out), single_file=True)
+    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert len(parts) == 1
+    with open(out / parts[0], encoding="utf-8") as fh:
+        assert [int(x) for x in fh.read().split()] == list(range(2999, -1, -1))
