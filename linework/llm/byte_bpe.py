@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linework.llm.batches import id_and_text, record_batch, text_slices
-from linework.llm.word_cache import WordCache
+from linework.llm.word_cache import Memory, WordIds
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,17 +51,22 @@ class ByteEncoder:
 
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.pieces = {rank: piece for piece, rank in ranks.items()}
-        self.words = WordCache(self.encode_words, self.encode_text, keep_space=True)
+        self.memory = Memory(self.encode_parts)
+        self.words = WordIds(self.encode_words, self.encode_text, keep_space=True)
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        return [np.array(fold_merges(p.encode(), self.ranks), "<u4").tobytes() for p in parts]
 
     def encode_text(self, text: str) -> bytes:
-        ids = [i for m in self.pattern.findall(text) for i in fold_merges(m.encode(), self.ranks)]
-        return np.array(ids, "<u4").tobytes()
+        return b"".join(self.encode_parts(self.pattern.findall(text)))
 
     def encode_words(self, words: list[str]) -> list[bytes | None]:
         """None for words that end in white space or are nothing but a space: a run of white space
         splits by what follows it, so such texts are encoded whole."""
-        return [None if not w.strip() and w or w[-1:].isspace() or w[:1] == " " and w[1:2].isspace()
-                else self.encode_text(w) for w in words]
+        unclear = [not w.strip() and w or w[-1:].isspace() or w[:1] == " " and w[1:2].isspace() for w in words]
+        split = [[] if u else self.pattern.findall(w) for w, u in zip(words, unclear, strict=True)]
+        known = self.memory.learn([part for parts in split for part in parts])
+        return [None if u else b"".join([known[p] for p in parts]) for parts, u in zip(split, unclear, strict=True)]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids.tolist()))

@@ -8,6 +8,7 @@ pieces of the same length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -19,13 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.batches import id_and_text, record_batch, text_slices
-from linework.llm.word_cache import WordCache
+from linework.llm.word_cache import Memory, WordIds
 from linework.session import materialize
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "task long, rank_in_task long")
 
 
+#: Letters followed by ASCII marks. The last letter must be one that normalising leaves a single letter:
+#: a combining mark behind it would join the marks.
+MARKED_WORD = re.compile(r"([^\W\d_]+(?<=[\0-\u012f\u0131-\u058f]))([!-/:-@\[-`{-~]*)")
+
+
 class WordTokenizer:
     """Ids of a tokenizer that never joins text across white space, by its distinct words."""
 
@@ -38,14 +44,23 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(model.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordCache(self.encode_words, self.encode_text, keep_space=False)
+        self.memory = Memory(self.encode_parts)
+        self.words = WordIds(self.encode_words, self.encode_text, keep_space=False)
 
-    def encode_words(self, words: list[str]) -> list[bytes | None]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def encode_words(self, words: list[str]) -> list[bytes | None]:
+        """Words with marks behind them are split there, as the tokenizer does, so that both are found in
+        memory more often; ASCII letters are lower-cased, as it does too."""
+        split = [(m[1].lower() if m[1].isascii() else m[1], m[2]) if (m := MARKED_WORD.fullmatch(w)) else (w, "")
+                 for w in words]
+        known = self.memory.learn([part for both in split for part in both])
+        return [known[word] + known[marks] for word, marks in split]
+
     def encode_text(self, text: str) -> bytes:
-        return self.encode_words([text])[0]
+        return self.encode_parts([text])[0]
 
 
 def cut_documents(docs: DataFrame, model: bytes, size: int, end_id: int) -> DataFrame:
