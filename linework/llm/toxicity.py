@@ -28,6 +28,7 @@ IDENTITY_TERMS = ("people", "women", "men", "girls", "boys", "gay", "lesbian", "
 IDENTITY = re.compile(r"\b(" + "|".join(IDENTITY_TERMS) + r")\b", re.IGNORECASE)
 #: Word beginnings that count as features beside the whole words, in bytes.
 PREFIXES = [4, 5, 6, 7]
+COUNTS = "feature long, texts long, toxic long"
 
 
 def swap_identities(text: str) -> str:
@@ -109,19 +110,42 @@ def train_toxicity(docs: DataFrame, sample: DataFrame, penalty: float = 10.0, le
     """
     known = materialize(with_texts(docs, sample, text_column).select("text", "label"))
 
-    def toxic_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            numbers, features = text_features(part.column("text"))
-            order = np.lexsort((features, numbers))
-            numbers, features = numbers[order], features[order]
-            new = np.append(True, (np.diff(numbers) != 0) | (np.diff(features) != 0))[:len(features)]
-            found, counts = np.unique(features[new], return_counts=True)
-            yield record_batch("feature long, texts long", [found, counts])
-
-    common = (known.where("label = 1").mapInArrow(toxic_features, "feature long, texts long")
-              .groupBy("feature").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least_texts))
+    def count_texts(vocabulary: np.ndarray | None):
+        """How many texts, and how many toxic ones, have each feature (of the vocabulary, if given)."""
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in text_slices(batches):
+                texts, labels = part.column("text"), part.column("label").to_numpy()
+                if vocabulary is None:
+                    numbers, features = text_features(texts)
+                    order = np.lexsort((features, numbers))
+                    numbers, features = numbers[order], features[order]
+                    new = np.append(True, (np.diff(numbers) != 0) | (np.diff(features) != 0))[:len(features)]
+                    numbers, features = numbers[new], features[new]
+                else:
+                    numbers, places = known_features(texts, vocabulary)
+                    features = vocabulary[places]
+                found, place = np.unique(features, return_inverse=True)
+                yield record_batch(COUNTS, [found, np.bincount(place, minlength=len(found)),
+                                            np.bincount(place, labels[numbers], len(found)).astype(np.int64)])
+
+        return run
+
+    def counts(rows: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
+        return (rows.mapInArrow(count_texts(vocabulary), COUNTS).groupBy("feature")
+                .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+
+    # All of this is bounded by the sample: features of its toxic texts, then one row for each.
+    common = counts(known.where("label = 1"), None).where(F.col("texts") >= least_texts).select("feature").toPandas()
+    common = np.sort(common["feature"].to_numpy(np.int64))
+    total, positive = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not positive:
+        return ToxicityModel(common[:0], np.empty(0), -4.0)
+    share = positive / total
+    seen = counts(known, common).toPandas()
+    z = (seen["toxic"] - seen["texts"] * share) / np.sqrt(seen["texts"] * share * (1 - share) + 1e-9)
     identity = np.unique(text_features(pa.array(IDENTITY_TERMS))[1])
-    vocabulary = np.union1d(common.toPandas()["feature"].to_numpy(np.int64), identity)  # bounded by the sample
+    vocabulary = np.union1d(seen["feature"][z >= least_z].to_numpy(np.int64), identity)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -135,27 +159,15 @@ def train_toxicity(docs: DataFrame, sample: DataFrame, penalty: float = 10.0, le
             yield record_batch("label int, here array<long>, swapped array<long>", [part.column("label"), *lists])
 
     rows = known.mapInArrow(describe, "label int, here array<long>, swapped array<long>").toArrow().to_pylist()
-    y = np.array([r["label"] for r in rows], float)
-    if not y.any():
-        return ToxicityModel(vocabulary[:0], np.empty(0), -4.0)
-    total, toxic = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
-    for r in rows:
-        total[r["here"]] += 1
-        toxic[r["here"]] += r["label"]
-    share = y.mean()
-    z = (toxic - total * share) / np.sqrt(total * share * (1 - share) + 1e-9)
-    chosen = np.flatnonzero((z >= least_z) | np.isin(vocabulary, identity))
-    column = np.full(len(vocabulary), -1)
-    column[chosen] = np.arange(len(chosen))
 
     def matrix(lists: list[list[int]]) -> np.ndarray:
-        out = np.zeros((len(lists), len(chosen)), np.float32)
+        out = np.zeros((len(lists), len(vocabulary)), np.float32)
         for row, places in zip(out, lists, strict=True):
-            mine = column[places] if places else column[:0]
-            row[mine[mine >= 0]] = 1
+            row[places] = 1
         return out
 
     mentions = [r for r in rows if r["swapped"]]
     changes = matrix([r["swapped"] for r in mentions]) - matrix([r["here"] for r in mentions])
-    weights, bias = fit_weights(matrix([r["here"] for r in rows]), y, changes, penalty)
-    return ToxicityModel(vocabulary[chosen], weights, bias)
+    weights, bias = fit_weights(matrix([r["here"] for r in rows]), np.array([r["label"] for r in rows], float),
+                                changes, penalty)
+    return ToxicityModel(vocabulary, weights, bias)
