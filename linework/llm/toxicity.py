@@ -84,10 +84,11 @@ class ToxicityModel:
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, penalty: float, decay: float = 1e-4,
-                steps: int = 300) -> tuple[np.ndarray, float]:
+                steps: int = 200) -> tuple[np.ndarray, float]:
     """Logistic weights and bias by Adam. ``swapped`` holds, for each text that mentions a group, the
     change of its features when the group is swapped; ``penalty`` weighs the squared change of score."""
-    w = np.zeros(x.shape[1] + 1)
+    w = np.zeros(x.shape[1] + 1, np.float32)  # as the features: else each step would copy them all
+    y = y.astype(np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         error = 1 / (1 + np.exp(-(x @ w[:-1] + w[-1]).clip(-60, 60))) - y
@@ -96,8 +97,8 @@ def fit_weights(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, penalty: floa
         if len(swapped):
             g[:-1] += penalty * (swapped.T @ (swapped @ w[:-1])) / len(swapped)
         first, second = 0.9 * first + 0.1 * g, 0.999 * second + 0.001 * g * g
-        w -= 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return w[:-1], float(w[-1])
+        w -= np.float32(0.1) * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + np.float32(1e-8))
+    return w[:-1].astype(np.float64), float(w[-1])
 
 
 def train_toxicity(docs: DataFrame, sample: DataFrame, penalty: float = 10.0, least_texts: int = 5,
