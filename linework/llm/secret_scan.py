@@ -117,7 +117,7 @@ def redact(docs: DataFrame, findings: DataFrame, text_column: str = "text") -> D
                           .agg(longest_first.alias("found")))
     size = measured_bytes(secrets.select("found_id", F.concat_ws(" ", "found").alias("found")))
     secrets = F.broadcast(secrets) if size <= broadcast_limit(docs.sparkSession) else secrets.hint("shuffle_hash")
-    clean = F.aggregate("found", F.col(text_column), lambda t, s: F.replace(t, s, F.lit(REPLACEMENT)))
+    clean = F.aggregate(secrets["found"], docs[text_column], lambda t, s: F.replace(t, s, F.lit(REPLACEMENT)))
     return docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["found_id"]), "left").select(
-        *[F.when(F.col("found").isNotNull(), clean).otherwise(docs[c]).alias(c) if c == text_column else docs[c]
+        *[F.when(secrets["found"].isNotNull(), clean).otherwise(docs[c]).alias(c) if c == text_column else docs[c]
           for c in docs.columns])
