@@ -1,12 +1,14 @@
 """Every report as a function of (spark, data_dir), reading the line tables in ``data_dir``.
 
 ``data_dir`` holds ``dept_file.parquet``, ``emp_file.parquet``, ``device_file.parquet`` and
-``reading_file.parquet``. Each function returns a lazy DataFrame; nothing is collected.
+``reading_file.parquet``. Each function returns a DataFrame; some store or
+measure an intermediate table first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linework.plans import devices, estimates, models, quality, readings, reports, salary
 from linework.session import scratch_path
@@ -218,7 +220,9 @@ def approx_value_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def reading_sample_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.reading_sample_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+    lines = tables.read_table(spark, data_dir, "reading_file").select(
+        "file", "line_no", "landed", "line", F.concat_ws(":", "_metadata.file_name", "_metadata.row_index").alias("stored_row"))
+    return estimates.reading_sample_by_type(tables.device_file(spark, data_dir), lines)
 
 
 def value_median_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,14 @@ def approx_heavy_devices(reading_lines: DataFrame, share: float = 0.01) -> DataF
 
 def reading_sample_by_type(device_lines: DataFrame, reading_lines: DataFrame,
                            fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Valid readings each kept with probability ``fraction``, so every type is sampled alike."""
-    values = typed_values(device_lines, reading_lines, keep=("file", "line_no", "landed"))
-    sample = bernoulli_sample(values, ["file", "line_no", "landed", "type"], fraction, seed)
+    """Valid readings each kept with probability ``fraction``, so every type is sampled alike.
+
+    Rows are told apart by ``stored_row`` where ``reading_lines`` has it, so copies of a row stored twice
+    are kept or left independently.
+    """
+    row = [c for c in ("stored_row",) if c in reading_lines.columns]
+    values = typed_values(device_lines, reading_lines, keep=("file", "line_no", "landed", *row))
+    sample = bernoulli_sample(values, ["file", "line_no", "landed", "type", *row], fraction, seed)
     return sample.select("type", "file", "line_no", "landed", "did", "date", "value")
 
 

@@ -173,8 +173,8 @@ def daily_avg_forecast_by_type(device_lines: DataFrame, reading_lines: DataFrame
                                window_days: int = 28) -> DataFrame:
     """Forecast each type's daily mean for the ``horizon`` days after the feed's last reading day.
 
-    Per type, a least-squares line is fitted to the daily means of the last ``window_days``
-    days before that day, and each weekday gets its mean residual over the same days. The
+    Per type, a least-squares line is fitted to the daily means of its own last ``window_days``
+    days, so a type that has fallen silent is forecast too, and each weekday gets its mean residual over the same days. The
     forecast is the line's value plus the weekday's offset, with a band of two residual
     standard deviations.
     """
@@ -186,7 +186,8 @@ def daily_avg_forecast_by_type(device_lines: DataFrame, reading_lines: DataFrame
         return daily.sparkSession.createDataFrame(
             [], "type STRING, day DATE, forecast DOUBLE, low DOUBLE, high DOUBLE, fitted_days BIGINT"
         )
-    recent = daily.where(F.col("day") > F.date_sub(F.lit(last_day), window_days)).withColumn(
+    own_last = F.max("day").over(Window.partitionBy("type"))  # one row per type and day
+    recent = daily.withColumn("own_last", own_last).where(F.col("day") > F.date_sub("own_last", window_days)).withColumn(
         "x", F.datediff("day", F.lit(last_day)).cast("double")
     )
     fit = recent.groupBy("type").agg(
@@ -221,8 +222,10 @@ def reading_anomaly_model(reading_lines: DataFrame, train_share: float = 0.8, th
     """
     readings = reading_records(reading_lines, keep=("file", "line_no", "landed")).where(F.col("value").isNotNull())
     cutoff = readings.select("landed").distinct().agg(F.percentile_approx("landed", train_share, 10000)).first()[0]
-    train = readings.where(F.col("landed") <= F.lit(cutoff))
-    new = readings.where(F.col("landed") > F.lit(cutoff))
+    # As text: a plain Python time would be read in the session's time zone.
+    cutoff = F.lit(None if cutoff is None else str(cutoff)).cast("timestamp_ntz")
+    train = readings.where(F.col("landed") <= cutoff)
+    new = readings.where(F.col("landed") > cutoff)
     medians = materialize(train.groupBy("did").agg(
         F.percentile_approx("value", 0.5, 1000).alias("median"), F.count(F.lit(1)).alias("trained_on")
     ))
@@ -230,7 +233,9 @@ def reading_anomaly_model(reading_lines: DataFrame, train_share: float = 0.8, th
         F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 1000).alias("mad")
     )
     model = materialize(medians.join(deviations, "did"))
-    scale = F.lit(MAD_TO_SD) * F.col("mad")
+    # Devices whose training values hardly vary borrow a small spread of the others.
+    least = model.where("mad > 0").agg(F.percentile_approx("mad", 0.1)).first()[0] or 0.0
+    scale = F.lit(MAD_TO_SD) * F.greatest("mad", F.lit(least))
     distance = F.abs(F.col("value") - F.col("median"))
     score = F.when(scale > 0, distance / scale).when(distance == 0, F.lit(0.0)).otherwise(F.lit(float("inf")))
     scored = new.join(sized_broadcast(model), "did", "left").withColumn("score", F.when(F.col("median").isNotNull(), score))

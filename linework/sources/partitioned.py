@@ -1,13 +1,15 @@
 """Tables partitioned by reading day, rewritten one day at a time.
 
 Parsed readings are stored under ``day=YYYY-MM-DD`` folders, with undated and non-ISO rows in
-the default (null) partition, so date-bounded jobs prune folders at planning time. Writes use
-dynamic partition overwrite: a rerun replaces only the days present in its input.
+the default (null) partition, so date-bounded jobs prune folders at planning time. Each delivery
+has folders of its own below the table: later deliveries add to a day, and writing a delivery again
+replaces only what it wrote to the days in its input.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linework.operators.records import reading_records
 
@@ -19,18 +21,18 @@ def readings_by_day(reading_lines: DataFrame) -> DataFrame:
     return reading_records(reading_lines, with_day=True).select(*READING_DAY_COLUMNS)
 
 
-def write_by_day(readings: DataFrame, path: str) -> None:
-    """Write readings partitioned by day, replacing only the days being written.
+def write_by_day(readings: DataFrame, path: str, delivery: str = "all") -> None:
+    """Write the readings of one ``delivery`` partitioned by day, beside those of other deliveries.
 
     The ``rebalance`` hint lets adaptive execution cut the rows of each day into partitions of
     the advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``): a busy day is
     written by many tasks and a quiet one by few, so file sizes stay even at any scale.
     """
     (
-        readings.hint("rebalance", "day")
+        readings.withColumn("delivery", F.lit(delivery)).hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("delivery", "day")
         .parquet(path)
     )
 

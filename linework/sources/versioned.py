@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 LOG_SCHEMA = "version BIGINT, attempt STRING"
 
 
+def no_such_path(error: AnalysisException) -> bool:
+    """Nothing was stored yet; any other error must not pass for an empty state."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class VersionedStore:
     """State of an incremental job under ``root`` (a folder shared by the cluster).
 
@@ -41,7 +46,9 @@ class VersionedStore:
     def _log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not no_such_path(error):
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _last(self) -> tuple[int, str | None]:
@@ -68,7 +75,9 @@ class VersionedStore:
             return empty
         try:
             stored = self.spark.read.parquet(self._path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not no_such_path(error):
+                raise
             return empty
         committed = self._log().select(F.col("version").cast("int").alias("v"), "attempt")
         columns = [c.split()[0] for c in schema.split(",")]

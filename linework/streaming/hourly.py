@@ -24,7 +24,7 @@ def hourly_step(device_lines: DataFrame):
 
     def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
         rows = join_types(reading_records(batch, keep=("landed",)), types, "")
-        partial = rows.groupBy(F.date_trunc("hour", "landed").alias("window_start"), "type").agg(
+        partial = rows.groupBy(F.window("landed", "1 hour")["start"].alias("window_start"), "type").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("value").alias("valid"),
             F.count(F.when(F.col("date").isNull(), 1)).alias("undated"),
@@ -37,7 +37,7 @@ def hourly_step(device_lines: DataFrame):
         ).agg(F.max("max_landed").alias("max_landed"))
         latest = progress.first()["max_landed"]
         complete = F.lit(False) if latest is None else (
-            F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(latest)
+            F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(str(latest)).cast("timestamp_ntz")
         )
         store.commit(
             batch_id,

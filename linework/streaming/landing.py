@@ -21,11 +21,17 @@ from linework.sources.versioned import VersionedStore
 LANDING_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, line STRING"
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of landed lines, ``files_per_trigger`` landing files per micro-batch."""
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
+                   max_file_age: str = "36500d") -> DataFrame:
+    """Streaming DataFrame of landed lines, ``files_per_trigger`` landing files per micro-batch.
+
+    Files older than the newest one by more than ``max_file_age`` are skipped. The default keeps all
+    (Spark's own is seven days); lower it only where late files may be lost.
+    """
     return (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
@@ -40,7 +46,11 @@ def run_batches(stream: DataFrame, store: VersionedStore, checkpoint_dir: str,
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.last_version():
+        last = store.last_version()
+        if batch_id < last:  # Spark repeats at most the last batch, so this checkpoint is not the state's
+            raise RuntimeError(f"{store.root} already holds batch {last}, but {checkpoint_dir} starts at "
+                               f"{batch_id}: use the checkpoint that belongs to this state, or a new state folder")
+        if batch_id == last:
             return
         batch = batch.persist()
         try:

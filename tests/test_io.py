@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from linework.cli import run
 from linework.operators.order import with_position
+from linework.sources import partitioned
 from linework.sources.report import read_report, read_report_lines, write_report
 from linework.sources.text import read_text_lines
+from tests.helpers import reading_files
 from tests.test_fixtures import DEPT, DEVICE, EMP, READING
 
 
@@ -125,3 +127,12 @@ def test_single_file_report_keeps_order(spark, tmp_path):
     assert len(parts) == 1
     with open(out / parts[0], encoding="utf-8") as fh:
         assert [int(x) for x in fh.read().split()] == list(range(2999, -1, -1))
+
+
+def test_later_deliveries_add_to_a_day_and_reruns_replace_their_own_rows(spark, tmp_path):
+    path = str(tmp_path / "by-day")
+    first = reading_files(spark, ["1 2025-03-04 1.5", "2 \\N 2.5"])
+    later = reading_files(spark, ["3 2025-03-04 3.5", "4 \\N 4.5"], file="telemetry/g2.txt")
+    for lines, delivery in ((first, "a"), (later, "b"), (later, "b")):
+        partitioned.write_by_day(partitioned.readings_by_day(lines), path, delivery)
+    assert sorted(r["did"] for r in partitioned.read_by_day(spark, path).collect()) == [1, 2, 3, 4]

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from linework.plans import incremental
 from linework.sources.versioned import VersionedStore
 from linework.streaming import daily_means, first_seen, hourly, ingest, undated
-from tests.helpers import export_files, rows, single_file
+from linework.streaming.landing import landing_stream, run_batches
+from tests.helpers import export_files, reading_files, rows, single_file
 from tests.test_fixtures import DEPT, EMP
 
 DEVICES = ["1 A x", "2 B x", "3 A x", "7 HOT x"]
@@ -174,3 +176,23 @@ def test_uncommitted_attempt_stays_invisible(spark, tmp_path):
     store.commit(1, replace={"t": three}, append={"a": three})
     assert rows(store.read("t", "x INT")) == [(3,)]
     assert sorted(rows(store.read_appended("a", "x INT"))) == [(1,), (3,)]
+
+
+def store_lines(batch, store, batch_id):
+    store.commit(batch_id, append={"lines": batch.select("file", "line_no")})
+
+
+def test_files_far_older_than_the_newest_are_read_and_a_foreign_checkpoint_is_refused(spark, tmp_path):
+    landing, state = tmp_path / "landing", VersionedStore(spark, str(tmp_path / "state"))
+
+    def land(name, days_old):
+        reading_files(spark, ["1 2025-03-04 1.5"], file=name).coalesce(1).write.parquet(str(landing / name))
+        for part in (landing / name).glob("*.parquet"):
+            os.utime(part, (part.stat().st_atime, part.stat().st_mtime - days_old * 86400))
+
+    for name, days_old in (("new", 0), ("older", 30)):
+        land(name, days_old)
+        run_batches(landing_stream(spark, str(landing)), state, str(tmp_path / "checkpoint"), store_lines)
+    assert {r["file"] for r in state.read_appended("lines", "file STRING, line_no BIGINT").collect()} == {"new", "older"}
+    with pytest.raises(Exception, match="already holds batch"):
+        run_batches(landing_stream(spark, str(landing)), state, str(tmp_path / "another"), store_lines)
