@@ -44,7 +44,8 @@ def dept_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salary.emp_quarantine(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir))
+    out = scratch_path(spark, "employee-quarantine")
+    return reports.emp_quarantine(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir), out)
 
 
 def emp_orphan_depts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,11 +193,12 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_lines_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.reading_lines_deduped(tables.reading_file(spark, data_dir))
+    return reports.reading_lines_deduped(tables.reading_file(spark, data_dir), scratch_path(spark, "reading-lines"))
 
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.reading_quarantine(tables.reading_file(spark, data_dir))
+    rejected, clean = scratch_path(spark, "reading-quarantine"), scratch_path(spark, "clean-readings")
+    return reports.reading_quarantine(tables.reading_file(spark, data_dir), rejected, clean)
 
 
 def ingest_health_by_landed_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from linework.functions import field, iso_day, is_valid_number, whitespace_fields
 from linework.functions.fields import NULL_MARKER
+from linework.operators.lookup import sized_broadcast
 from linework.operators.records import MIN_FIELDS, parse_rows, reading_records
 from linework.plans.devices import DEVICE_SQL_PREFIX, with_type
+from linework.session import materialize
 
 # Every reading row (short ones included) with its fields, for the checks below.
 QUALITY_SQL_PREFIX = DEVICE_SQL_PREFIX + r"""
@@ -113,9 +115,20 @@ def duplicate_readings(reading_lines: DataFrame) -> DataFrame:
 
 
 def resent_files(reading_lines: DataFrame) -> DataFrame:
-    """Files stored with two or more landing times: landings, first and last, lines and rows."""
-    return (
+    """Files stored with two or more landing times: landings, first and last, lines and rows.
+
+    The smallest and largest landing time per file name the re-sent files; distinct landings and
+    lines, which expand every row they read, are then counted for the rows of those files only.
+    """
+    resent = materialize(
         reading_lines.groupBy("file")
+        .agg(F.min("landed").alias("first"), F.max("landed").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .select(F.col("file").alias("resent_file"))
+    )
+    return (
+        reading_lines.join(sized_broadcast(resent), F.col("file").eqNullSafe(F.col("resent_file")), "left_semi")
+        .groupBy("file")
         .agg(
             F.countDistinct("landed").alias("landings"),
             F.min("landed").alias("first_landed"),
@@ -123,7 +136,6 @@ def resent_files(reading_lines: DataFrame) -> DataFrame:
             F.countDistinct("line_no").alias("lines"),
             F.count(F.lit(1)).alias("stored_rows"),
         )
-        .where(F.col("landings") >= 2)
     )
 
 
@@ -174,12 +186,6 @@ def quarantine_reason(check_dates: bool = True) -> F.Column:
     return reason
 
 
-def reading_quarantine(reading_lines: DataFrame) -> DataFrame:
-    """Rejected reading rows with one reason each; clean rows are not returned."""
-    checked = _checked(reading_lines).select("file", "line_no", "landed", "line", quarantine_reason().alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
-
-
 def split_quarantine(reading_lines: DataFrame, check_dates: bool = True) -> tuple[DataFrame, DataFrame]:
     """(clean rows as typed readings, rejected rows with reasons), from one validation rule.
 

@@ -215,9 +215,15 @@ def monthly_avg_by_type(device_lines: DataFrame, reading_lines: DataFrame) -> Da
 
 
 def type_date_rollup(device_lines: DataFrame, reading_lines: DataFrame) -> DataFrame:
-    """Counts and means per (date, type), per type (date null) and overall (both null)."""
-    rolled = dated_typed(device_lines, reading_lines).rollup("type", "date").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("avg_value")
+    """Counts and means per (date, type), per type (date null) and overall (both null).
+
+    Readings are summed per (date, type) first; only those sums are expanded for the rollup.
+    """
+    finest = dated_typed(device_lines, reading_lines).groupBy("type", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("s")
+    )
+    rolled = finest.rollup("type", "date").agg(
+        F.sum("n").alias("readings"), (F.sum("s") / F.sum("n")).alias("avg_value")
     )
     return rolled.select("date", "type", "readings", "avg_value")
 

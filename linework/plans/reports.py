@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linework.plans import quality, salary
 from linework.plans.devices import daily_avg_by_type, undated_total_by_type
 from linework.plans.salary import SALARY_SQL_PREFIX, dept_salary_total
-from linework.sources.partitioned import read_by_day, readings_by_day, write_by_day
+from linework.sources.partitioned import READING_DAY_COLUMNS, read_by_day, readings_by_day, write_by_day
 from linework.sources.report import read_report, read_report_lines, write_report
 
 SALARY_REPORT_SCHEMA = [("dname", "string"), ("total_salary", "bigint")]
@@ -48,3 +49,28 @@ def reading_table_by_day(reading_lines: DataFrame, table_path: str) -> DataFrame
     """Store parsed readings partitioned by day at ``table_path`` and return the stored table."""
     write_by_day(readings_by_day(reading_lines), table_path)
     return read_by_day(reading_lines.sparkSession, table_path)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to the new folder ``path`` and return the stored table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reading_quarantine(reading_lines: DataFrame, quarantine_path: str, table_path: str) -> DataFrame:
+    """Write rejected reading rows, with one reason each, to the new folder ``quarantine_path`` and the clean
+    readings to the day-partitioned table at ``table_path``. Returns the stored rejected rows."""
+    clean, rejected = quality.split_quarantine(reading_lines)
+    write_by_day(clean.select(*READING_DAY_COLUMNS), table_path)
+    return store(rejected, quarantine_path)
+
+
+def emp_quarantine(emp_lines: DataFrame, dept_lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the employee lines that the salary report leaves out, with the reason, to the new folder
+    ``quarantine_path`` and return them as stored."""
+    return store(salary.emp_quarantine(emp_lines, dept_lines), quarantine_path)
+
+
+def reading_lines_deduped(reading_lines: DataFrame, table_path: str) -> DataFrame:
+    """Write each file line once, at its first landing, to the new table ``table_path`` and return that table."""
+    return store(quality.reading_lines_deduped(reading_lines), table_path)

@@ -227,11 +227,16 @@ def salary_share_by_dept(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFra
 
 
 def salary_by_location(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
-    """Totals per (location, name), per location, and overall, in one rollup."""
-    counted = counted_lines(emp_lines, dept_lines)
-    return counted.rollup("loc", "dname").agg(
+    """Totals per (location, name), per location, and overall.
+
+    Lines are summed per (location, name) first; only those few sums are expanded for the rollup.
+    """
+    finest = counted_lines(emp_lines, dept_lines).groupBy("loc", "dname").agg(
         F.sum("salary").alias("total_salary"), F.count(F.lit(1)).alias("lines")
     )
+    return finest.rollup("loc", "dname").agg(
+        F.sum("total_salary").alias("total_salary"), F.sum("lines").alias("lines")
+    )
 
 
 def dept_lookup(dept_lines: DataFrame) -> DataFrame:
