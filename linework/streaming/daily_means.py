@@ -1,8 +1,8 @@
 """Streaming daily means per device type with a lateness allowance, and the late side output.
 
 A row is late when its ISO date is more than ``allowed_days`` before the latest ISO date among
-rows that landed strictly earlier. Late rows are counted per landing day and reading date; the
-others are merged into stored (date, type) sums and counts. A (date, type) row is emitted once,
+rows that landed strictly earlier. Late rows go to a side output of their own, so they can be
+counted, inspected or loaded again; the others are merged into stored (date, type) sums and counts. A (date, type) row is emitted once,
 as soon as its date falls behind that watermark, because no later row of that date can count.
 
 Lateness is decided per landing inside each micro-batch: the latest date before a landing is the
@@ -23,7 +23,7 @@ from linework.streaming.landing import landing_stream, run_batches
 
 PROGRESS_SCHEMA = "max_day DATE"
 OPEN_SCHEMA = "date STRING, type STRING, readings BIGINT, total DOUBLE"
-LATE_SCHEMA = "landed_day DATE, date STRING, late BIGINT"
+LATE_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, did INT, date STRING, value DOUBLE"
 EMITTED_SCHEMA = "date STRING, type STRING, readings BIGINT, avg_value DOUBLE"
 
 
@@ -52,7 +52,7 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
     types = prepared_types(device_lines)
 
     def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
-        rows = reading_records(batch, keep=("landed",), with_day=True).where(F.col("day").isNotNull())
+        rows = reading_records(batch, keep=("file", "line_no", "landed"), with_day=True).where(F.col("day").isNotNull())
         prior = store.read("progress", PROGRESS_SCHEMA)
         flagged = mark_late(rows, prior, allowed_days)
         valid = flagged.where(F.col("value").isNotNull())
@@ -61,9 +61,7 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
         sums = store.read("open", OPEN_SCHEMA).unionByName(partial).groupBy("date", "type").agg(
             F.sum("readings").alias("readings"), F.sum("total").alias("total")
         )
-        late_now = valid.where(F.col("late")).groupBy(F.to_date("landed").alias("landed_day"), "date").agg(
-            F.count(F.lit(1)).alias("late")
-        )
+        late_now = valid.where(F.col("late")).select("file", "line_no", "landed", "did", "date", "value")
         progress = prior.unionByName(rows.agg(F.max("day").alias("max_day"))).agg(F.max("max_day").alias("max_day"))
         new_max = progress.first()["max_day"]
         sums = sums.persist()
@@ -77,7 +75,7 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
         store.commit(
             batch_id,
             replace={"open": sums.where(~passed), "progress": progress},
-            append={"emitted": emit_now, "late": late_now},
+            append={"emitted": emit_now, "late_rows": late_now},
         )
         sums.unpersist()
 
@@ -106,8 +104,13 @@ def emitted_means(store: VersionedStore) -> DataFrame:
     return store.read_appended("emitted", EMITTED_SCHEMA)
 
 
+def late_rows(store: VersionedStore) -> DataFrame:
+    """The readings left out of the means so far because they came too late."""
+    return store.read_appended("late_rows", LATE_SCHEMA)
+
+
 def late_counts(store: VersionedStore) -> DataFrame:
-    """Late rows dropped so far, per landing day and reading date."""
-    return store.read_appended("late", LATE_SCHEMA).groupBy("landed_day", "date").agg(
-        F.sum("late").alias("late")
+    """Late rows so far, per landing day and reading date."""
+    return late_rows(store).groupBy(F.to_date("landed").alias("landed_day"), "date").agg(
+        F.count(F.lit(1)).alias("late")
     )

@@ -74,6 +74,7 @@ def test_daily_means_lateness_and_emission(spark, tmp_path):
         ("2025-03-13", "A"): (1, 10.0),
     }
     assert rows(daily_means.late_counts(store)) == [(datetime.date(2025, 3, 10), "2025-03-08", 1)]
+    assert [r["date"] for r in daily_means.late_rows(store).collect()] == ["2025-03-08"]
     emitted = {(r.date, r.type) for r in daily_means.emitted_means(store).collect()}
     assert emitted == {k for k in got if k[0] < "2025-03-10"}
 
