@@ -83,7 +83,7 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
 
 
 def run_daily_means(spark: SparkSession, landing_dir: str, device_lines: DataFrame, state_dir: str,
-                    checkpoint_dir: str, files_per_trigger: int = 1, allowed_days: int = 3) -> VersionedStore:
+                    checkpoint_dir: str, files_per_trigger: int | None = None, allowed_days: int = 3) -> VersionedStore:
     """Process every landed file and return the job's state."""
     store = VersionedStore(spark, state_dir)
     stream = landing_stream(spark, landing_dir, files_per_trigger)

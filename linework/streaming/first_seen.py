@@ -45,7 +45,7 @@ def first_seen_step(device_lines: DataFrame):
 
 
 def run_first_seen(spark: SparkSession, landing_dir: str, device_lines: DataFrame, state_dir: str,
-                   checkpoint_dir: str, files_per_trigger: int = 1) -> VersionedStore:
+                   checkpoint_dir: str, files_per_trigger: int | None = None) -> VersionedStore:
     store = VersionedStore(spark, state_dir)
     run_batches(landing_stream(spark, landing_dir, files_per_trigger), store, checkpoint_dir, first_seen_step(device_lines))
     return store

@@ -63,7 +63,7 @@ def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-               files_per_trigger: int = 1) -> VersionedStore:
+               files_per_trigger: int | None = None) -> VersionedStore:
     store = VersionedStore(spark, state_dir)
     run_batches(landing_stream(spark, landing_dir, files_per_trigger), store, checkpoint_dir, ingest_step)
     return store

@@ -2,7 +2,7 @@
 
 Reading files land in a folder as Parquet files of lines: (file, line_no, landed, line), one
 file per landing, in landing order. The stream picks them up in modification-time order, a
-bounded number per micro-batch.
+bounded amount per micro-batch.
 
 Per-batch jobs merge each micro-batch into a :class:`VersionedStore` whose version is the
 batch id. Spark's checkpoint records which files each batch id covers; after a restart a batch
@@ -21,16 +21,20 @@ from linework.sources.versioned import VersionedStore
 LANDING_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, line STRING"
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
-                   max_file_age: str = "36500d") -> DataFrame:
-    """Streaming DataFrame of landed lines, ``files_per_trigger`` landing files per micro-batch.
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
+                   max_file_age: str = "36500d", bytes_per_trigger: str = "20g") -> DataFrame:
+    """Streaming DataFrame of landed lines, about ``bytes_per_trigger`` of landing files per micro-batch.
+
+    ``files_per_trigger`` limits a batch by its number of files instead. Results do not depend on how landings
+    are grouped, so batches may be as large as the cluster handles well.
 
     Files older than the newest one by more than ``max_file_age`` are skipped. The default keeps all
     (Spark's own is seven days); lower it only where late files may be lost.
     """
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     return (
         spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)

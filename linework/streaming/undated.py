@@ -20,7 +20,7 @@ TOTALS_SCHEMA = "type STRING, total_value DOUBLE"
 
 
 def run_undated_totals(spark: SparkSession, landing_dir: str, device_lines: DataFrame, state_dir: str,
-                       checkpoint_dir: str, files_per_trigger: int = 1, low: int = 0, high: int = 1000,
+                       checkpoint_dir: str, files_per_trigger: int | None = None, low: int = 0, high: int = 1000,
                        default: str = "unknown", state_partitions: int = 8) -> VersionedStore:
     """Process every landed file; the store's ``totals`` table holds the current result.
 
