@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.plans import devices, estimates, models, quality, readings, reports, salary
+from linework.plans import devices, estimates, levels, models, nightly, quality, readings, repair, reports, salary
 from linework.session import scratch_path
 from linework.sources import tables
+from linework.sources.versioned import VersionedStore
 
 
 def dept_salary_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,6 @@ def emp_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary.emp_duplicate_lines(tables.emp_file(spark, data_dir))
 
 
-
 def undated_total_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.undated_total_by_type(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
 
@@ -184,6 +184,7 @@ def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_avg_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.daily_avg_by_device(tables.reading_file(spark, data_dir))
 
+
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_readings(tables.reading_file(spark, data_dir))
 
@@ -286,3 +287,40 @@ def reading_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_guess_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.type_guess_holdout_accuracy(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def current_payroll_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    return salary.current_payroll_by_dept(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir))
+
+
+def daily_avg_for_days(spark: SparkSession, data_dir: str, first: str = "2025-04-01", last: str = "2025-04-30") -> DataFrame:
+    """Stores the readings by day, then reads the days ``first`` to ``last``."""
+    table = scratch_path(spark, "readings-by-day")
+    reports.reading_table_by_day(tables.reading_file(spark, data_dir), table)
+    return reports.daily_avg_for_days(tables.device_file(spark, data_dir), table, first, last)
+
+
+def daily_avg_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.daily_avg_revisions(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def device_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.device_calibration(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def device_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.device_level_shifts(tables.reading_file(spark, data_dir))
+
+
+def nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly.run_nightly(
+        tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir), tables.device_file(spark, data_dir),
+        tables.reading_file(spark, data_dir), VersionedStore(spark, scratch_path(spark, "nightly")),
+    )
+
+
+def odd_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorts rejected from clean readings, then repairs the dates that can be read."""
+    table = scratch_path(spark, "clean-readings")
+    rejected = reports.reading_quarantine(tables.reading_file(spark, data_dir), scratch_path(spark, "rejected"), table)
+    return repair.repair_odd_dates(rejected, table, scratch_path(spark, "still-rejected"))

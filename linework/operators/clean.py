@@ -46,8 +46,8 @@ def filter_id_range(df: DataFrame, column: str, low: int, high: int) -> DataFram
 
 
 def filter_null_date(df: DataFrame, column: str, marker: str = NULL_MARKER) -> DataFrame:
-    """Keep only rows whose date field is exactly the missing-date marker."""
-    return df.where(marker_to_null(F.col(column), marker).isNull() & F.col(column).isNotNull())
+    """Keep rows without a date: the missing-date marker, or the null that parsing turned it into."""
+    return df.where(marker_to_null(F.col(column), marker).isNull())
 
 
 def filter_not_null_date(df: DataFrame, column: str, marker: str = NULL_MARKER) -> DataFrame:

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from linework.functions import iso_day
 from linework.operators.aggregate import agg_avg_composite_key
+from linework.operators.clean import fill_unmatched_label, filter_id_range, filter_not_null_date, filter_null_date
 from linework.operators.lookup import join_full_outer, sized_broadcast
-from linework.operators.order import order_columns
+from linework.operators.order import sort_key_desc, sort_mixed_direction
 from linework.operators.records import current_types, device_records, reading_records, registry
 from linework.operators.union import union_tagged_sources
 from linework.session import materialize
 
+# Order of the daily means report.
+DAILY_ORDER = [("date", "desc"), ("type", "asc")]
+
 # DuckDB SQL over the raw line tables: registry and reading lines parsed by the device rules.
 # ``dev`` holds valid registry lines, ``reg`` the current type per id, ``rd`` readings with
 # three or more fields (date null when undated, value null when invalid).
@@ -160,7 +164,7 @@ def join_types(readings: DataFrame, types: DataFrame, default: str | None = "")
     joined = readings.join(types, "did", "left")
     if default is None:
         return joined
-    return joined.withColumn("type", F.coalesce(F.col("type"), F.lit(default)))
+    return fill_unmatched_label(joined, "type", default)
 
 
 def prepared_types(device_lines: DataFrame) -> DataFrame:
@@ -195,41 +199,43 @@ def tagged_union_records(device_lines: DataFrame, reading_lines: DataFrame) -> D
     return merged.select("source", "id", "type", "date", "value_text")
 
 
+def undated_sums(device_lines: DataFrame, reading_lines: DataFrame, low: int, high: int, default: str) -> DataFrame:
+    """Per id in (low, high), registered or sending: type, undated lines, valid ones of them, and their sum."""
+    undated = filter_null_date(filter_id_range(reading_records(reading_lines, keep=()), "did", low, high), "date")
+    per_id = undated.groupBy(F.col("did").alias("id")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("value").alias("counted"), F.sum("value").alias("total_value")
+    )
+    joined = join_full_outer(per_id, filter_id_range(current_types(device_lines), "id", low, high), "id")
+    return fill_unmatched_label(joined, "type", default).select(
+        "id", "type", *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("readings", "counted")),
+        F.coalesce(F.col("total_value"), F.lit(0.0)).alias("total_value"),
+    )
+
+
 def undated_total_by_device(device_lines: DataFrame, reading_lines: DataFrame,
                             low: int = 0, high: int = 1000, default: str = "unknown") -> DataFrame:
     """Undated reading count and total per id in (low, high), registered ids without readings included."""
-    readings = reading_records(reading_lines, keep=())
-    undated = readings.where((F.col("did") > low) & (F.col("did") < high) & F.col("date").isNull())
-    per_id = undated.groupBy("did").agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total_value")
-    ).withColumnRenamed("did", "id")
-    devices = current_types(device_lines).where((F.col("id") > low) & (F.col("id") < high))
-    joined = join_full_outer(per_id, devices, "id")
-    return joined.select(
-        "id",
-        F.coalesce(F.col("type"), F.lit(default)).alias("type"),
-        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
-        F.coalesce(F.col("total_value"), F.lit(0.0)).alias("total_value"),
-    )
+    return undated_sums(device_lines, reading_lines, low, high, default).drop("counted")
 
 
 def undated_total_by_type(device_lines: DataFrame, reading_lines: DataFrame,
                           low: int = 0, high: int = 1000, default: str = "unknown") -> DataFrame:
     """Undated reading totals per type, descending by type; idle types total 0.0."""
     per_id = undated_total_by_device(device_lines, reading_lines, low, high, default)
-    totals = per_id.groupBy("type").agg(F.sum("total_value").alias("total_value"))
-    return totals.orderBy(*order_columns([("type", "desc")]))
+    return sort_key_desc(per_id.groupBy("type").agg(F.sum("total_value").alias("total_value")), "type")
+
+
+def dated_readings(device_lines: DataFrame, reading_lines: DataFrame, low: int, high: int, default: str) -> DataFrame:
+    """Dated valid readings of ids in (low, high): date, value and the device's type."""
+    dated = filter_not_null_date(filter_id_range(reading_records(reading_lines, keep=()), "did", low, high), "date")
+    return with_type(dated.where(F.col("value").isNotNull()).select("did", "date", "value"), device_lines, default)
 
 
 def daily_avg_by_type(device_lines: DataFrame, reading_lines: DataFrame,
                       low: int = 0, high: int = 10, default: str = "") -> DataFrame:
     """Mean of dated valid readings per (date, type) for ids in (low, high); date desc, type asc."""
-    readings = reading_records(reading_lines, keep=())
-    kept = readings.where(
-        (F.col("did") > low) & (F.col("did") < high) & F.col("date").isNotNull() & F.col("value").isNotNull()
-    ).select("did", "date", "value")
-    means = agg_avg_composite_key(with_type(kept, device_lines, default), ["date", "type"], "value")
-    return means.orderBy(*order_columns([("date", "desc"), ("type", "asc")]))
+    typed = dated_readings(device_lines, reading_lines, low, high, default)
+    return sort_mixed_direction(agg_avg_composite_key(typed, ["date", "type"], "value"), DAILY_ORDER)
 
 
 def device_type_counts(device_lines: DataFrame) -> DataFrame:

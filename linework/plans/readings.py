@@ -26,6 +26,15 @@ FROM rd r LEFT JOIN reg d ON r.did = d.id
 WHERE r.date IS NOT NULL AND r.value IS NOT NULL GROUP BY 1, 2
 """
 
+# Daily means as known two days after the day began, beside their final values.
+DAILY_AVG_REVISIONS_SQL = DEVICE_SQL_PREFIX + """
+SELECT r.day, COALESCE(d.type, '') AS type,
+       COUNT(*) FILTER (WHERE r.landed < r.day + INTERVAL 2 DAY) AS first_readings,
+       AVG(r.value) FILTER (WHERE r.landed < r.day + INTERVAL 2 DAY) AS first_avg,
+       COUNT(*) AS final_readings, AVG(r.value) AS final_avg, MAX(r.landed) AS last_landed
+FROM rd r LEFT JOIN reg d ON r.did = d.id WHERE r.day IS NOT NULL AND r.value IS NOT NULL GROUP BY 1, 2
+"""
+
 # Daily statistics per (date, did).
 DAILY_AVG_BY_DEVICE_SQL = DEVICE_SQL_PREFIX + """
 SELECT date, did, COUNT(*) AS readings, AVG(value) AS avg_value, MIN(value) AS min_value,
@@ -174,6 +183,25 @@ def daily_avg_by_type_all_devices(device_lines: DataFrame, reading_lines: DataFr
     )
 
 
+def daily_avg_revisions(device_lines: DataFrame, reading_lines: DataFrame, publish_after_days: int = 2) -> DataFrame:
+    """Each (day, type) mean as first published beside its final value, and when its last reading landed.
+
+    A day is first published at midnight ``publish_after_days`` days later, from what landed before then;
+    without such readings ``first_readings`` is 0 and ``first_avg`` null.
+    """
+    dated = reading_records(reading_lines, keep=("landed",), with_day=True).where(
+        F.col("day").isNotNull() & F.col("value").isNotNull()
+    )
+    in_time = F.col("landed") < F.date_add("day", publish_after_days).cast("timestamp_ntz")
+    return with_type(dated.select("did", "day", "value", "landed"), device_lines, "").groupBy("day", "type").agg(
+        F.count(F.when(in_time, 1)).alias("first_readings"),
+        F.avg(F.when(in_time, F.col("value"))).alias("first_avg"),
+        F.count(F.lit(1)).alias("final_readings"),
+        F.avg("value").alias("final_avg"),
+        F.max("landed").alias("last_landed"),
+    )
+
+
 def daily_avg_by_device(reading_lines: DataFrame) -> DataFrame:
     """Count, mean, smallest and largest dated valid reading per (date, did)."""
     dated = valid_readings(reading_lines).where(F.col("date").isNotNull())

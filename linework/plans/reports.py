@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linework.plans import quality, salary
-from linework.plans.devices import daily_avg_by_type, undated_total_by_type
+from linework.plans.devices import DEVICE_SQL_PREFIX, daily_avg_by_type, undated_total_by_type, with_type
 from linework.plans.salary import SALARY_SQL_PREFIX, dept_salary_total
 from linework.sources.partitioned import READING_DAY_COLUMNS, read_by_day, readings_by_day, write_by_day
 from linework.sources.report import read_report, read_report_lines, write_report
@@ -18,6 +19,13 @@ SELECT ROW_NUMBER() OVER (ORDER BY dname) AS pos, dname || chr(9) || CAST(SUM(sa
 FROM counted GROUP BY dname
 """
 
+# Daily means of April 2025 (DuckDB SQL over the line tables).
+DAILY_AVG_FOR_APRIL_SQL = DEVICE_SQL_PREFIX + """
+SELECT r.day, COALESCE(d.type, '') AS type, COUNT(*) AS readings, AVG(r.value) AS avg_value
+FROM rd r LEFT JOIN reg d ON r.did = d.id
+WHERE r.value IS NOT NULL AND r.day BETWEEN DATE '2025-04-01' AND DATE '2025-04-30' GROUP BY 1, 2
+"""
+
 
 def daily_avg_report_lines(device_lines: DataFrame, reading_lines: DataFrame, out_path: str) -> DataFrame:
     """Write the daily means report to the new folder ``out_path`` and return its lines as a reader sees them:
@@ -51,6 +59,18 @@ def reading_table_by_day(reading_lines: DataFrame, table_path: str) -> DataFrame
     return read_by_day(reading_lines.sparkSession, table_path)
 
 
+def daily_avg_for_days(device_lines: DataFrame, table_path: str, first: str, last: str) -> DataFrame:
+    """Count and mean of valid readings per (day, type) for the days ``first`` to ``last``, both included.
+
+    Reads only the folders of those days from the table at ``table_path`` that ``reading_table_by_day`` writes.
+    """
+    days = F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    stored = read_by_day(device_lines.sparkSession, table_path).where(days & F.col("value").isNotNull())
+    return with_type(stored.select("day", "did", "value"), device_lines, "").groupBy("day", "type").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("avg_value")
+    )
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to the new folder ``path`` and return the stored table."""
     rows.write.parquet(path)

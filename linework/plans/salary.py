@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.functions import trim_controls
 from linework.operators.aggregate import agg_sum_long
+from linework.operators.clean import filter_nonempty
 from linework.operators.lookup import join_broadcast_inner, join_left_outer, sized_broadcast
-from linework.operators.order import order_columns
+from linework.operators.order import sort_key_asc
 from linework.operators.records import departments, dept_records, emp_records, salary_value
 from linework.session import materialize
 
@@ -53,6 +55,20 @@ WITH dept_split AS (
 )
 """
 
+# Headcount and salaries per department name, from each employee's last line.
+CURRENT_PAYROLL_BY_DEPT_SQL = SALARY_SQL_PREFIX + r"""
+, latest AS (
+  SELECT arg_max(sal, (file, line_no)) AS sal, arg_max(deptno, (file, line_no)) AS deptno
+  FROM (SELECT file, line_no, COALESCE(sal, '') AS sal, COALESCE(deptno, '-') AS deptno,
+               regexp_replace(empno, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS empno
+        FROM emp WHERE empno IS NOT NULL)
+  GROUP BY empno
+)
+SELECT l.dname, COUNT(*) AS employees,
+       CAST(SUM(CAST(regexp_replace(e.sal, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT)) AS BIGINT) AS total_salary
+FROM latest e JOIN lookup l ON e.deptno = l.deptno WHERE e.sal <> '' GROUP BY l.dname
+"""
+
 # Total salary per department name, by name.
 DEPT_SALARY_TOTAL_SQL = SALARY_SQL_PREFIX + """
 SELECT dname, CAST(SUM(salary) AS BIGINT) AS total_salary FROM counted GROUP BY dname ORDER BY dname
@@ -151,6 +167,13 @@ FROM emp_file GROUP BY line HAVING COUNT(*) >= 2
 """
 
 
+def with_departments(emp: DataFrame, dept_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed employee lines that have a salary and a listed department: deptno, dname, loc, salary, ``keep``."""
+    depts = departments(dept_lines).select("deptno", "dname", "loc")
+    joined = join_broadcast_inner(filter_nonempty(emp, "sal").select("deptno", "sal", *keep), depts, "deptno")
+    return joined.select("deptno", "dname", "loc", *keep, salary_value("sal").alias("salary"))
+
+
 def counted_lines(emp_lines: DataFrame, dept_lines: DataFrame, keep: tuple[str, ...] = (),
                   fail_on_short: bool = False) -> DataFrame:
     """Employee lines the salary report counts: deptno, dname, loc, salary and ``keep`` columns.
@@ -166,17 +189,28 @@ def counted_lines(emp_lines: DataFrame, dept_lines: DataFrame, keep: tuple[str,
                                        F.lit(":"), F.col("line_no").cast("string"))).cast("boolean")
             )
         )
-    emp = emp.where(F.col("sal") != "")
-    depts = departments(dept_lines).select("deptno", "dname", "loc")
-    joined = join_broadcast_inner(emp.select("deptno", "sal", *keep), depts, "deptno")
-    return joined.select("deptno", "dname", "loc", *keep, salary_value("sal").alias("salary"))
+    return with_departments(emp, dept_lines, keep)
+
+
+def current_payroll_by_dept(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
+    """Employees and their salaries per department name, each employee counted once.
+
+    Only an employee's last line (by file name, then line number) speaks for them: if it names no listed
+    department or no salary, the employee counts nowhere. Lines without any field belong to nobody.
+    """
+    lines = emp_records(emp_lines).withColumn("empno", trim_controls(F.col("empno"))).where(F.col("empno").isNotNull())
+    latest = lines.groupBy("empno").agg(
+        F.max_by(F.struct("sal", "deptno"), F.struct("file", "line_no")).alias("last")
+    ).select("last.*")
+    return with_departments(latest, dept_lines).groupBy("dname").agg(
+        F.count(F.lit(1)).alias("employees"), F.sum("salary").alias("total_salary")
+    )
 
 
 def dept_salary_total(emp_lines: DataFrame, dept_lines: DataFrame, fail_on_short: bool = False) -> DataFrame:
     """Total salary per department name, by name ascending. Numbers sharing a name merge."""
     counted = counted_lines(emp_lines, dept_lines, fail_on_short=fail_on_short)
-    totals = agg_sum_long(counted, ["dname"], "salary", "total_salary")
-    return totals.orderBy(*order_columns([("dname", "asc")]))
+    return sort_key_asc(agg_sum_long(counted, ["dname"], "salary", "total_salary"), "dname")
 
 
 def salary_total_by_deptno(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
@@ -262,7 +296,7 @@ def emp_orphan_depts(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
 
 def dept_without_staff(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
     """Departments on the list that no counted employee line refers to."""
-    staffed = emp_records(emp_lines).where(F.col("sal") != "").select("deptno").distinct()
+    staffed = filter_nonempty(emp_records(emp_lines), "sal").select("deptno").distinct()
     depts = departments(dept_lines).select("deptno", "dname")
     return depts.join(staffed, "deptno", "left_anti")
 

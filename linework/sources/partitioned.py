@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from linework.operators.records import reading_records
 
+STORED_SCHEMA = (
+    "date STRING, did INT, value DOUBLE, file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, delivery STRING, day DATE"
+)
 READING_DAY_COLUMNS = ["day", "date", "did", "value", "file", "line_no", "landed"]
 
 
@@ -38,5 +41,5 @@ def write_by_day(readings: DataFrame, path: str, delivery: str = "all") -> None:
 
 
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:
-    """The day-partitioned table with columns in their stored order."""
-    return spark.read.parquet(path).select(*READING_DAY_COLUMNS)
+    """The day-partitioned table with columns in their stored order; filters on ``day`` skip whole folders."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*READING_DAY_COLUMNS)

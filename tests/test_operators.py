@@ -51,7 +51,7 @@ def test_cleaning_operators(spark):
     with pytest.raises(Exception, match="fewer than 3 fields"):
         clean.filter_min_fields(df, 3, on_short="fail").collect()
     assert [r.id for r in clean.filter_id_range(df, "id", 0, 10).collect()] == [5]
-    assert [r.date for r in clean.filter_null_date(df, "date").collect()] == ["\\N"]
+    assert [r.date for r in clean.filter_null_date(df, "date").orderBy("id").collect()] == ["\\N", None]
     assert [r.date for r in clean.filter_not_null_date(df, "date").collect()] == ["2025-01-01"]
     assert clean.filter_nonempty(df, "sal").count() == 2
     with pytest.raises(Exception, match="not a bigint"):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from linework import jobs
-from linework.plans import devices, estimates, quality, readings, reports, salary
+from linework.plans import devices, estimates, levels, nightly, quality, readings, repair, reports, salary
 from tests.sqlcheck import assert_matches_sql
 
 CHECKS = {
@@ -66,6 +66,13 @@ CHECKS = {
     "report_readback": (jobs.report_readback, salary.SALARY_REPORT_LINES_SQL),
     "reading_table_by_day": (jobs.reading_table_by_day, quality.READING_TABLE_BY_DAY_SQL),
     "salary_report_lines": (jobs.salary_report_lines, reports.SALARY_REPORT_LINES_SQL),
+    "current_payroll_by_dept": (jobs.current_payroll_by_dept, salary.CURRENT_PAYROLL_BY_DEPT_SQL),
+    "daily_avg_for_days": (jobs.daily_avg_for_days, reports.DAILY_AVG_FOR_APRIL_SQL),
+    "daily_avg_revisions": (jobs.daily_avg_revisions, readings.DAILY_AVG_REVISIONS_SQL),
+    "device_calibration": (jobs.device_calibration, levels.DEVICE_CALIBRATION_SQL),
+    "device_level_shifts": (jobs.device_level_shifts, levels.DEVICE_LEVEL_SHIFTS_SQL),
+    "nightly_reports": (jobs.nightly_reports, nightly.NIGHTLY_REPORTS_SQL),
+    "odd_date_repair": (jobs.odd_date_repair, repair.ODD_DATE_REPAIR_SQL),
     "reading_landing_delay": (jobs.reading_landing_delay, quality.READING_LANDING_DELAY_SQL),
 }
 
