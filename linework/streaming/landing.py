@@ -22,7 +22,7 @@ LANDING_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, line STRING
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
-                   max_file_age: str = "36500d", bytes_per_trigger: str = "20g") -> DataFrame:
+                   max_file_age: str = "36500d", bytes_per_trigger: int = 20 << 30) -> DataFrame:
     """Streaming DataFrame of landed lines, about ``bytes_per_trigger`` of landing files per micro-batch.
 
     ``files_per_trigger`` limits a batch by its number of files instead. Results do not depend on how landings

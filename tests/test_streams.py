@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from linework.plans import incremental
 from linework.sources.versioned import VersionedStore
-from linework.streaming import daily_means, first_seen, hourly, ingest, undated
-from linework.streaming.landing import landing_stream, run_batches
+from linework.streaming import daily_means, first_seen, hourly, ingest, outages, undated
+from linework.streaming.landing import LANDING_SCHEMA, landing_stream, run_batches
 from tests.helpers import export_files, reading_files, rows, single_file
 from tests.test_fixtures import DEPT, EMP
 
@@ -131,6 +131,52 @@ def test_first_seen_alerts_once(spark, tmp_path):
     assert alerts == [9, 12]
 
 
+@pytest.mark.parametrize("files", [1, 2, None])
+def test_each_outage_raises_one_alert(spark, tmp_path, files):
+    landing = str(tmp_path / "landing")
+    args = (spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), files)
+
+    def land(name, hours, lines):
+        part = spark.createDataFrame(_landing(hours, name, lines), LANDING_SCHEMA).coalesce(1)
+        part.write.mode("append").parquet(landing)
+
+    land("a", 0, ["1 x 1", "2 x 1", "3 x 1"])
+    land("b", 48, ["1 \\N oops", "4 x 1"])
+    store = outages.run_outages(*args)
+    assert outages.outages(store).isEmpty()  # exactly 48 hours is no outage
+    land("c", 49, ["short"])
+    store = outages.run_outages(*args)
+    assert sorted(rows(outages.outages(store))) == [(2, T0, None), (3, T0, None)]
+    land("d", 60, ["2 x 1"])
+    store = outages.run_outages(*args)
+    assert sorted(rows(outages.outages(store)), key=str) == sorted(
+        [(2, T0, T0 + datetime.timedelta(hours=60)), (3, T0, None)], key=str)
+    assert sorted(rows(outages.outage_alerts(store))) == [(2, T0), (3, T0)]
+
+
+class Stopped(Exception):
+    """Stands for a process that ends after its state was stored and before Spark notes the batch as done."""
+
+
+def test_a_batch_stored_before_a_stop_is_not_applied_again(spark, tmp_path):
+    landing, state = _stage(spark, str(tmp_path / "landing")), VersionedStore(spark, str(tmp_path / "state"))
+    devices, ckpt = single_file(spark, DEVICES), str(tmp_path / "ckpt")
+    step = daily_means.daily_means_step(devices)
+
+    def step_and_stop(batch, store, batch_id):
+        step(batch, store, batch_id)
+        if batch_id == 1:
+            raise Stopped
+
+    with pytest.raises(Exception, match="Stopped"):
+        run_batches(landing_stream(spark, landing, 1), state, ckpt, step_and_stop)
+    assert state.last_version() == 1
+    resumed = daily_means.run_daily_means(spark, landing, devices, state.root, ckpt, 1)
+    whole = daily_means.run_daily_means(spark, landing, devices, str(tmp_path / "s2"), str(tmp_path / "c2"))
+    assert sorted(rows(daily_means.daily_means(resumed))) == sorted(rows(daily_means.daily_means(whole)))
+    assert rows(daily_means.late_counts(resumed)) == rows(daily_means.late_counts(whole))
+
+
 def test_incremental_salary_report_is_idempotent(spark, tmp_path):
     store = VersionedStore(spark, str(tmp_path / "state"))
     dept = single_file(spark, DEPT)
