@@ -268,7 +268,7 @@ def daily_avg_forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.reading_anomaly_model(tables.reading_file(spark, data_dir))
+    return models.reading_anomaly_model(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
 
 
 def salary_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

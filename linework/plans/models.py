@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.operators.lookup import sized_broadcast
 from linework.operators.records import current_types, reading_records
+from linework.plans.devices import types_by_did
 from linework.plans.readings import daily_sums_by_type
 from linework.session import materialize
 
@@ -26,6 +27,14 @@ PROFILE_FEATURES = ["mean", "sd", "p10", "p50", "p90", "undated_share", "reading
 # Scale of the median absolute deviation that matches the standard deviation of a normal law.
 MAD_TO_SD = 1.4826
 
+# Evenly spaced quantiles that stand for a device's values, and the place of the median among them.
+QUANTILES = [(i + 0.5) / 101 for i in range(101)]
+MIDDLE = 50
+
+# Distances beyond the median by more than this many times the step from median to upper quartile are far:
+# about 4.5 standard deviations for normally distributed levels.
+FAR_WIDTHS = 8
+
 
 def device_profiles(reading_lines: DataFrame) -> DataFrame:
     """One row per device id with valid readings: value level, spread, quantiles and activity."""
@@ -61,49 +70,51 @@ def _typed_profiles(device_lines: DataFrame, reading_lines: DataFrame) -> DataFr
 
 def device_profile_clusters(device_lines: DataFrame, reading_lines: DataFrame, k: int | None = None,
                             seed: int = 7, rare_share: float = 0.05) -> DataFrame:
-    """Cluster devices by their standardized profiles with k-means.
+    """Cluster devices by the level of their readings, and flag likely mislabels and failing devices.
 
-    ``k`` defaults to the number of registered types. Each device gets its cluster, the most
-    common registered type in that cluster, its distance to the cluster centre in standard
-    units, and two flags: ``type_mismatch`` when fewer than ``rare_share`` of the devices of its
-    registered type fall in its cluster (a likely mislabel), and ``far_from_cluster`` when its
-    distance is beyond the cluster's 99th percentile (a likely failing device).
+    Levels of different types differ by factors, so k-means runs on the logarithm of each device's median
+    (linear near zero). ``k`` defaults to the number of registered types. Each device gets its cluster, the
+    most common registered type there, its ``distance`` from the cluster's centre and its ``spread`` (the width
+    of its middle 80 % relative to its median). ``type_mismatch`` marks devices in a cluster with fewer than
+    ``rare_share`` of their type's devices; ``far_from_cluster`` marks a distance or spread far beyond what is
+    usual in the cluster.
     """
-    profiles = _typed_profiles(device_lines, reading_lines)
+    level = F.asinh(F.col("p50") * 100)
+    spread = (F.col("p90") - F.col("p10")) / F.greatest(F.abs("p50"), F.lit(0.01))
+    profiles = _typed_profiles(device_lines, reading_lines).select(
+        "did", "type", "readings", level.alias("level"), spread.alias("spread")
+    )
     if k is None:
         k = max(2, profiles.where(F.col("type").isNotNull()).select("type").distinct().count())
-    assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
-    centers = model.stages[-1].clusterCenters()
-    spark = profiles.sparkSession
-    center_df = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster INT, center ARRAY<DOUBLE>"
-    )
-    scored = model.transform(profiles).withColumn("_f", vector_to_array("features")).join(
-        F.broadcast(center_df), "cluster"
-    )
-    distance = F.sqrt(F.aggregate(
-        F.zip_with("_f", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
-    ))
-    scored = materialize(scored.withColumn("distance", distance).drop("_f", "center", "raw", "features"))
-    placed = scored.where(F.col("type").isNotNull()).groupBy("cluster", "type").agg(F.count(F.lit(1)).alias("_n"))
-    placed = placed.withColumn("_share", F.col("_n") / F.sum("_n").over(Window.partitionBy("type")))
+    assembler = VectorAssembler(inputCols=["level"], outputCol="features")
+    kmeans = KMeans(k=k, seed=seed, initSteps=10, maxIter=50, featuresCol="features", predictionCol="cluster")
+    model = Pipeline(stages=[assembler, kmeans]).fit(profiles)
+    centers = profiles.sparkSession.createDataFrame(
+        [(i, float(c[0])) for i, c in enumerate(model.stages[-1].clusterCenters())], "cluster INT, center DOUBLE"
+    )
+    placed = model.transform(profiles).join(F.broadcast(centers), "cluster")
+    scored = materialize(placed.withColumn("distance", F.abs(F.col("level") - F.col("center"))).drop("features"))
+    counts = scored.where(F.col("type").isNotNull()).groupBy("cluster", "type").agg(F.count(F.lit(1)).alias("_n"))
+    shares = counts.withColumn("_share", F.col("_n") / F.sum("_n").over(Window.partitionBy("type")))
     majority = (
-        placed.withColumn("_r", F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("_n"), F.asc("type"))))
+        shares.withColumn("_r", F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("_n"), F.asc("type"))))
         .where(F.col("_r") == 1)
         .select("cluster", F.col("type").alias("cluster_type"))
     )
-    limits = scored.groupBy("cluster").agg(F.percentile_approx("distance", 0.99, 1000).alias("_limit"))
+
+    def usual_limit(column: str) -> F.Column:
+        middle, upper = (F.percentile_approx(column, p, 1000) for p in (0.5, 0.75))
+        return middle + FAR_WIDTHS * (upper - middle)
+
+    limits = scored.groupBy("cluster").agg(usual_limit("distance").alias("_far"), usual_limit("spread").alias("_wide"))
     return (
         scored.join(majority, "cluster", "left")
-        .join(placed.select("cluster", "type", "_share"), ["cluster", "type"], "left")
+        .join(shares.select("cluster", "type", "_share"), ["cluster", "type"], "left")
         .join(limits, "cluster")
         .select(
-            "did", "type", F.col("cluster").cast("int").alias("cluster"), "cluster_type", "distance",
+            "did", "type", "cluster", "cluster_type", "distance", "spread",
             F.coalesce(F.col("_share") < rare_share, F.lit(False)).alias("type_mismatch"),
-            (F.col("distance") > F.col("_limit")).alias("far_from_cluster"),
+            ((F.col("distance") > F.col("_far")) | (F.col("spread") > F.col("_wide"))).alias("far_from_cluster"),
             "readings",
         )
     )
@@ -174,9 +185,9 @@ def daily_avg_forecast_by_type(device_lines: DataFrame, reading_lines: DataFrame
     """Forecast each type's daily mean for the ``horizon`` days after the feed's last reading day.
 
     Per type, a least-squares line is fitted to the daily means of its own last ``window_days``
-    days, so a type that has fallen silent is forecast too, and each weekday gets its mean residual over the same days. The
-    forecast is the line's value plus the weekday's offset, with a band of two residual
-    standard deviations.
+    days, so a type that has fallen silent is forecast too, and each weekday gets its mean residual
+    over the same days. The forecast is the line's value plus the weekday's offset, with a band of
+    two residual standard deviations.
     """
     daily = materialize(daily_sums_by_type(device_lines, reading_lines).select(
         "type", "day", (F.col("s") / F.col("n")).alias("y")
@@ -212,34 +223,56 @@ def daily_avg_forecast_by_type(device_lines: DataFrame, reading_lines: DataFrame
     )
 
 
-def reading_anomaly_model(reading_lines: DataFrame, train_share: float = 0.8, threshold: float = 4.0) -> DataFrame:
-    """Score readings that landed after the training period against each device's normal range.
+def reading_anomaly_model(device_lines: DataFrame, reading_lines: DataFrame, train_share: float = 0.8,
+                          threshold: float = 4.0) -> DataFrame:
+    """Score readings that landed after the training period against the normal range of their device.
 
-    The first ``train_share`` of landing times trains the model: per device, the median and the
-    median absolute deviation of its valid values (sketch quantiles). Later valid readings get
-    ``score`` = |value - median| / (1.4826 * MAD) and ``anomalous`` when the score exceeds
-    ``threshold``. Devices unseen in training get no score.
+    The first ``train_share`` of landing times trains the model: per device, the median of its valid values and
+    their median absolute deviation (MAD), both from one quantile sketch. Later valid readings get ``score`` =
+    |value - median| / (1.4826 * MAD) and ``anomalous`` when the score exceeds ``threshold``. A device unseen in
+    training is held against the devices of its registered type (``learned_from`` = type instead of device); it
+    gets no score if there are none.
     """
-    readings = reading_records(reading_lines, keep=("file", "line_no", "landed")).where(F.col("value").isNotNull())
-    cutoff = readings.select("landed").distinct().agg(F.percentile_approx("landed", train_share, 10000)).first()[0]
+    landings = reading_lines.select("landed").distinct()
+    cutoff = landings.agg(F.percentile_approx("landed", train_share, 10000)).first()[0]
     # As text: a plain Python time would be read in the session's time zone.
     cutoff = F.lit(None if cutoff is None else str(cutoff)).cast("timestamp_ntz")
-    train = readings.where(F.col("landed") <= cutoff)
-    new = readings.where(F.col("landed") > cutoff)
-    medians = materialize(train.groupBy("did").agg(
-        F.percentile_approx("value", 0.5, 1000).alias("median"), F.count(F.lit(1)).alias("trained_on")
-    ))
-    deviations = train.join(sized_broadcast(medians.select("did", "median")), "did").groupBy("did").agg(
-        F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 1000).alias("mad")
+
+    def valid(lines: DataFrame) -> DataFrame:
+        return reading_records(lines, keep=("file", "line_no", "landed")).where(F.col("value").isNotNull())
+
+    def median_deviation(values: F.Column, center: F.Column) -> F.Column:
+        return F.sort_array(F.transform(values, lambda v: F.abs(v - center)))[MIDDLE]
+
+    sketches = valid(reading_lines.where(F.col("landed") <= cutoff)).groupBy("did").agg(
+        F.percentile_approx("value", QUANTILES, 1000).alias("q")
+    )
+    types = sized_broadcast(materialize(types_by_did(device_lines)))
+    model = materialize(
+        sketches.select("did", F.col("q")[MIDDLE].alias("median"), median_deviation(F.col("q"), F.col("q")[MIDDLE]).alias("mad"))
     )
-    model = materialize(medians.join(deviations, "did"))
+    # A new device may sit at another level than its type's typical one, so both spreads count.
+    typed = model.join(types, "did").groupBy("type").agg(
+        F.percentile_approx("median", QUANTILES, 1000).alias("q"), F.percentile_approx("mad", 0.5, 1000).alias("own")
+    )
+    by_type = typed.select(
+        "type", F.col("q")[MIDDLE].alias("type_median"),
+        (F.col("own") + median_deviation(F.col("q"), F.col("q")[MIDDLE])).alias("type_mad"),
+    )
+    new = valid(reading_lines.where(F.col("landed") > cutoff))
+    known = new.join(sized_broadcast(model), "did", "left").join(types, "did", "left").join(
+        sized_broadcast(materialize(by_type)), "type", "left"
+    )
+    seen = F.col("median").isNotNull()
     # Devices whose training values hardly vary borrow a small spread of the others.
     least = model.where("mad > 0").agg(F.percentile_approx("mad", 0.1)).first()[0] or 0.0
     scale = F.lit(MAD_TO_SD) * F.greatest("mad", F.lit(least))
     distance = F.abs(F.col("value") - F.col("median"))
     score = F.when(scale > 0, distance / scale).when(distance == 0, F.lit(0.0)).otherwise(F.lit(float("inf")))
-    scored = new.join(sized_broadcast(model), "did", "left").withColumn("score", F.when(F.col("median").isNotNull(), score))
-    return scored.select(
-        "file", "line_no", "landed", "did", "date", "value", "median", "mad", "score",
-        F.coalesce(F.col("score") > threshold, F.lit(False)).alias("anomalous"),
-    )
+    scored = known.select(
+        "file", "line_no", "landed", "did", "date", "value",
+        F.when(seen, "device").when(F.col("type_median").isNotNull(), "type").alias("learned_from"),
+        F.coalesce("median", "type_median").alias("median"),
+        F.when(seen, F.col("mad")).otherwise(F.col("type_mad")).alias("mad"),
+    ).withColumn("score", F.when(F.col("median").isNotNull(), score))
+    return scored.withColumn("anomalous", F.coalesce(F.col("score") > threshold, F.lit(False)))

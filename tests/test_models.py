@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from linework import jobs
 from linework.plans import models
 from linework.sources import tables
+from tests.helpers import LANDED, reading_files, single_file
 
 
 def test_type_guess_beats_chance_on_held_out_devices(spark, sf001):
     accuracy = models.type_guess_accuracy(tables.device_file(spark, sf001), tables.reading_file(spark, sf001))
-    types = jobs.device_type_counts(spark, sf001).count()
-    assert accuracy > 3.0 / types
+    counts = [r["devices"] for r in jobs.device_type_counts(spark, sf001).collect()]
+    assert accuracy > 3 * max(counts) / sum(counts)  # three times as often right as always naming the commonest type
 
 
 def test_orphan_guesses_cover_every_orphan(spark, odd):
@@ -44,6 +45,44 @@ def test_clusters_assign_every_device(spark, odd):
     assert out.where(F.col("cluster").isNull()).count() == 0
 
 
+def made_up_readings(spark, devices, days=20):
+    """One reading a day per device of {did: (level, noise)}; values run evenly from level - noise to level + noise."""
+    return reading_files(spark, [
+        f"{did} 2025-03-{day + 1:02d} {level + noise * (day % 5 - 2) / 2 * (1 + did % 3 / 10)}"
+        for did, (level, noise) in devices.items() for day in range(days)
+    ])
+
+
+def test_clusters_reveal_mislabelled_and_failing_devices(spark):
+    levels = {"LOW": 1.0, "MID": 30.0, "HIGH": 900.0}
+    devices = {i: (levels[name] * (1 + i % 7 / 100), levels[name] / 20)
+               for j, name in enumerate(levels) for i in range(j * 40 + 1, j * 40 + 41)}
+    registry = single_file(spark, [f"{i} {list(levels)[(i - 1) // 40]} x" for i in devices])
+    devices[5] = devices[100]  # registered as LOW, reads like HIGH
+    devices[50] = (30.0, 25.0)  # still around its level, but far too noisy
+    out = models.device_profile_clusters(registry, made_up_readings(spark, devices)).collect()
+    assert [r["did"] for r in out if r["type_mismatch"]] == [5]
+    assert [r["did"] for r in out if r["far_from_cluster"]] == [50]
+    assert all(r["cluster_type"] == r["type"] for r in out if r["did"] != 5)
+
+
+def test_most_devices_share_a_cluster_with_their_type(spark, sf001):
+    out = jobs.device_profile_clusters(spark, sf001).where(F.col("type").isNotNull())
+    assert out.agg(F.avg((F.col("type") == F.col("cluster_type")).cast("double"))).first()[0] > 0.7
+
+
+def test_anomalies_of_new_devices_are_judged_by_their_type(spark):
+    registry = single_file(spark, [f"{i} PUMP x" for i in range(1, 12)])
+    trained = made_up_readings(spark, {i: (10.0 + i / 10, 0.5) for i in range(1, 11)})
+    later = LANDED + datetime.timedelta(days=1)
+    new = reading_files(spark, ["1 2025-04-01 10.2", "1 2025-04-01 90", "11 2025-04-01 10.9", "11 2025-04-01 90", "99 2025-04-01 5"],
+                        landed=later)
+    scored = models.reading_anomaly_model(registry, trained.unionByName(new), train_share=0.5).collect()
+    got = sorted((r["did"], r["value"], r["learned_from"], r["anomalous"]) for r in scored if r["did"] != 99)
+    assert got == [(1, 10.2, "device", False), (1, 90.0, "device", True), (11, 10.9, "type", False), (11, 90.0, "type", True)]
+    assert [(r["learned_from"], r["score"]) for r in scored if r["did"] == 99] == [(None, None)]
+
+
 def test_anomaly_scores_only_later_landings(spark, odd):
     scored = jobs.reading_anomaly_model(spark, odd)
     assert scored.where(F.col("anomalous") & (F.col("score") <= 4)).count() == 0
