@@ -6,13 +6,11 @@ line_no), at their first landing:
 
 * within a micro-batch, copies of a position keep the earliest landing;
 * a file seen in an earlier batch (a re-send) is checked line by line against the stored clean
-  rows of that file only. Clean rows are stored in buckets by a hash of the file name; the
-  buckets of the re-sent files (at most ``FILE_BUCKETS`` numbers) filter the stored table, so
-  only those bucket folders are read instead of the whole table.
+  rows of that file only. Clean rows are stored per batch, in buckets by a hash of the file name,
+  and the names of each batch's files are stored too. So only the folders of batches and buckets
+  that can hold a re-sent file are read, however much is stored.
 
-The stored list of file names has one row per file, not per line, and only grows by the new
-files of each batch. Batches commit under their
-batch id, so replays after a restart are skipped.
+Batches commit under their batch id, so replays after a restart are skipped.
 """
 
 from __future__ import annotations
@@ -22,11 +20,16 @@ from pyspark.sql import functions as F
 
 from linework.operators.lookup import sized_broadcast
 from linework.plans.quality import split_quarantine
+from linework.session import materialize
 from linework.sources.versioned import VersionedStore
 from linework.streaming.landing import landing_stream, run_batches
 
 CLEAN_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, did INT, date STRING, value DOUBLE"
-STORED_CLEAN_SCHEMA = CLEAN_SCHEMA + ", bucket INT"
+STORED_CLEAN_SCHEMA = CLEAN_SCHEMA + ", bucket INT, v INT"
+QUARANTINE_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, line STRING, reason STRING"
+
+# File names with the batch that brought them; ``v`` is the batch's folder.
+FILES_SCHEMA = "file STRING, v INT"
 
 # Number of file-name buckets of the stored clean table.
 FILE_BUCKETS = 64
@@ -34,8 +37,6 @@ FILE_BUCKETS = 64
 
 def file_bucket(column: str = "file") -> F.Column:
     return F.pmod(F.xxhash64(column), F.lit(FILE_BUCKETS)).cast("int")
-QUARANTINE_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, line STRING, reason STRING"
-FILES_SCHEMA = "file STRING"
 
 
 def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
@@ -43,20 +44,21 @@ def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
     first = clean.groupBy("file", "line_no").agg(
         F.min_by(F.struct("landed", "did", "date", "value"), "landed").alias("_r")
     ).select("file", "line_no", "_r.*")
-    files_before = store.read_appended("files", FILES_SCHEMA)
     batch_files = batch.select("file").distinct()
-    resent = batch_files.join(sized_broadcast(files_before), "file", "left_semi").withColumn("bucket", file_bucket())
-    buckets = [r["bucket"] for r in resent.select("bucket").distinct().collect()]
-    stored = store.read_appended("clean", STORED_CLEAN_SCHEMA).where(F.col("bucket").isin(buckets))
-    stored_resent = stored.join(sized_broadcast(resent), ["bucket", "file"], "left_semi")
+    earlier = store.read_appended("files", FILES_SCHEMA).join(sized_broadcast(batch_files), "file", "left_semi")
+    resent = materialize(earlier.withColumn("bucket", file_bucket()))
+    folders = resent.select("v", "bucket").distinct().collect()  # of earlier batches that held one of these files
+    stored = store.read_appended("clean", STORED_CLEAN_SCHEMA).where(
+        F.col("v").isin({r["v"] for r in folders}) & F.col("bucket").isin({r["bucket"] for r in folders})
+    )
+    stored_resent = stored.join(sized_broadcast(resent.select("file").distinct()), "file", "left_semi")
     new_rows = first.join(stored_resent.select("file", "line_no"), ["file", "line_no"], "left_anti")
-    new_files = batch_files.join(sized_broadcast(files_before), "file", "left_anti")
     store.commit(
         batch_id,
         append={
             "clean": new_rows.withColumn("bucket", file_bucket()).hint("rebalance", "bucket"),
             "quarantine": rejected,
-            "files": new_files,
+            "files": batch_files,
         },
         partition_by={"clean": ["bucket"]},
     )

@@ -110,6 +110,14 @@ def test_ingest_stores_each_line_once(spark, tmp_path):
                        ("t/d.txt", 5, "bad_value")]
 
 
+def test_a_line_added_by_a_resend_is_stored_once(spark, tmp_path):
+    store, lines = VersionedStore(spark, str(tmp_path / "state")), ["1 2025-03-09 1", "2 2025-03-09 2", "3 2025-03-09 3"]
+    for batch, (file, n) in enumerate([("a", 2), ("b", 3), ("a", 3), ("a", 3)]):
+        ingest.ingest_step(reading_files(spark, lines[:n], file=file), store, batch)
+    assert sorted((r["file"], r["line_no"]) for r in ingest.clean_readings(store).collect()) == [
+        ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("b", 3)]
+
+
 def test_hourly_counts_and_complete_hours(spark, tmp_path):
     landing = _stage(spark, str(tmp_path / "landing"))
     store = hourly.run_hourly_counts(spark, landing, single_file(spark, DEVICES), str(tmp_path / "state"),
