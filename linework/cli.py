@@ -48,8 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--out", required=True, help="output folder for the text report")
     parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
     parser.add_argument("--single-file", action="store_true", help="write the report as one part file")
-    parser.add_argument("--fail-on-short-lines", action="store_true",
-                        help="salary: fail on an employee line with fewer than four fields")
+    parser.add_argument("--skip-short-lines", action="store_true",
+                        help="salary: skip employee lines with fewer than four fields instead of failing")
     return parser
 
 
@@ -68,7 +68,7 @@ def run(spark: SparkSession, argv: list[str]) -> str:
     args = parser.parse_args(argv)
     check(parser, args)
     if args.report == "salary":
-        report = salary.dept_salary_total(*_salary_inputs(spark, args), fail_on_short=args.fail_on_short_lines)
+        report = salary.dept_salary_total(*_salary_inputs(spark, args), fail_on_short=not args.skip_short_lines)
     else:
         device_lines, reading_lines = _device_inputs(spark, args)
         build = devices.undated_total_by_type if args.report == "undated-totals" else devices.daily_avg_by_type

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linework.operators.order import OrderSpec, sort_mixed_direction
 from linework.plans.devices import DAILY_ORDER, DEVICE_SQL_PREFIX, dated_readings, undated_sums
-from linework.plans.salary import SALARY_SQL_PREFIX, dept_salary_stats
+from linework.plans.salary import SALARY_SQL_PREFIX, counted_lines
 from linework.session import materialize
 from linework.sources.report import read_report_lines, write_report
 from linework.sources.versioned import VersionedStore
@@ -58,7 +58,9 @@ def run_nightly(emp_lines: DataFrame, dept_lines: DataFrame, device_lines: DataF
     """
     folder = f"{store.root}/reports/run-{uuid.uuid4().hex[:12]}"
     employees, readings = emp_lines.count(), reading_lines.count()
-    salaries = dept_salary_stats(emp_lines, dept_lines).select("dname", "total_salary", F.col("lines").alias("counted"))
+    salaries = counted_lines(emp_lines, dept_lines, fail_on_short=True).groupBy("dname").agg(
+        F.sum("salary").alias("total_salary"), F.count(F.lit(1)).alias("counted")
+    )
     undated = undated_sums(device_lines, reading_lines, 0, 1000, "unknown").groupBy("type").agg(
         F.sum("total_value").alias("total_value"), F.sum("counted").alias("counted")
     )

@@ -207,8 +207,12 @@ def current_payroll_by_dept(emp_lines: DataFrame, dept_lines: DataFrame) -> Data
     )
 
 
-def dept_salary_total(emp_lines: DataFrame, dept_lines: DataFrame, fail_on_short: bool = False) -> DataFrame:
-    """Total salary per department name, by name ascending. Numbers sharing a name merge."""
+def dept_salary_total(emp_lines: DataFrame, dept_lines: DataFrame, fail_on_short: bool = True) -> DataFrame:
+    """Total salary per department name, by name ascending. Numbers sharing a name merge.
+
+    An employee line with fewer than four fields signals a broken export and fails the report, unless
+    ``fail_on_short`` is false; then it matches no department.
+    """
     counted = counted_lines(emp_lines, dept_lines, fail_on_short=fail_on_short)
     return sort_key_asc(agg_sum_long(counted, ["dname"], "salary", "total_salary"), "dname")
 

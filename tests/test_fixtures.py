@@ -71,8 +71,9 @@ def test_overflowing_reading_id_fails(spark):
 
 
 @pytest.mark.parametrize("line", ["", "7,g,100,"])
-def test_short_employee_line_fails_only_when_asked(spark, line):
+def test_short_employee_line_fails_unless_skipped(spark, line):
     emp = export_files(spark, EMP + [line])
-    assert rows(salary.dept_salary_total(emp, single_file(spark, DEPT))) == [("ALPHA", 70), ("BETA", 50)]
+    skipped = salary.dept_salary_total(emp, single_file(spark, DEPT), fail_on_short=False)
+    assert rows(skipped) == [("ALPHA", 70), ("BETA", 50)]
     with pytest.raises(Exception, match="fewer than 4 fields"):
-        salary.dept_salary_total(emp, single_file(spark, DEPT), fail_on_short=True).collect()
+        salary.dept_salary_total(emp, single_file(spark, DEPT)).collect()
