@@ -39,7 +39,7 @@ FAR_WIDTHS = 8
 def device_profiles(reading_lines: DataFrame) -> DataFrame:
     """One row per device id with valid readings: value level, spread, quantiles and activity."""
     readings = reading_records(reading_lines, keep=(), with_day=True).where(F.col("value").isNotNull())
-    q = F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)
+    q = F.percentile_approx("value", [0.1, 0.5, 0.9, 0.25, 0.75], 1000)
     overall = readings.groupBy("did").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("value").alias("mean"),
@@ -57,7 +57,7 @@ def device_profiles(reading_lines: DataFrame) -> DataFrame:
     return overall.join(activity, "did", "left").select(
         "did", "readings", "mean", "sd",
         F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
-        "undated_share",
+        F.col("_q")[3].alias("p25"), F.col("_q")[4].alias("p75"), "undated_share",
         F.coalesce("readings_per_day", F.lit(0.0)).alias("readings_per_day"),
         F.coalesce("daily_mean_sd", F.lit(0.0)).alias("daily_mean_sd"),
     )
@@ -75,12 +75,12 @@ def device_profile_clusters(device_lines: DataFrame, reading_lines: DataFrame, k
     Levels of different types differ by factors, so k-means runs on the logarithm of each device's median
     (linear near zero). ``k`` defaults to the number of registered types. Each device gets its cluster, the
     most common registered type there, its ``distance`` from the cluster's centre and its ``spread`` (the width
-    of its middle 80 % relative to its median). ``type_mismatch`` marks devices in a cluster with fewer than
+    of its middle half relative to its median). ``type_mismatch`` marks devices in a cluster with fewer than
     ``rare_share`` of their type's devices; ``far_from_cluster`` marks a distance or spread far beyond what is
     usual in the cluster.
     """
     level = F.asinh(F.col("p50") * 100)
-    spread = (F.col("p90") - F.col("p10")) / F.greatest(F.abs("p50"), F.lit(0.01))
+    spread = (F.col("p75") - F.col("p25")) / F.greatest(F.abs("p50"), F.lit(0.01))
     profiles = _typed_profiles(device_lines, reading_lines).select(
         "did", "type", "readings", level.alias("level"), spread.alias("spread")
     )
