@@ -126,25 +126,40 @@ def links_within(buckets: np.ndarray, prints: np.ndarray, radius: int) -> tuple[
     return prints[member], prints[labels[member]]
 
 
-def link_sorted(radius: int, limit: int):
+def link_sorted(radius: int, limit: int, divide: bool = True):
     """A mapInArrow function over rows (bucket, fingerprint, part) sorted by bucket and part. Buckets of
-    more than ``limit`` rows are passed on in numbered blocks instead of being compared."""
+    more than ``limit`` rows are passed on in numbered blocks of at most ``limit`` rows instead of being
+    compared; without ``divide`` they are an error."""
 
     def output(a, b, bucket=None, part=None) -> pa.RecordBatch:
         none = pa.nulls(len(a), pa.int64())
         return record_batch(LINKS, [a, b, none if bucket is None else bucket, none if part is None else part])
 
-    def compare(keys: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
-        starts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1 if len(keys) else []
-        sizes = np.diff(np.concatenate([[0], starts, [len(keys)]]).astype(int))
-        several = np.repeat(sizes > 1, sizes)
+    def pass_on(bucket: int, prints: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
+        if not divide:
+            raise ValueError(f"bucket {bucket} has more than {limit} fingerprints to compare at once")
+        for start in range(0, len(prints), limit):
+            part = prints[start:start + limit]
+            yield output(part, part, np.full(len(part), bucket), np.full(len(part), blocks + start // limit))
+
+    def finish(keys: np.ndarray, prints: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
+        """Whole buckets, but for the ``blocks`` of the first one that were passed on before."""
+        if not len(keys):
+            return
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+        sizes = np.diff(np.append(starts, len(keys)))
+        large = sizes > limit
+        large[0] |= blocks > 0
+        for i in np.flatnonzero(large):
+            yield from pass_on(keys[starts[i], 0], prints[starts[i]:starts[i] + sizes[i]], 0 if i else blocks)
+        several = np.repeat((sizes > 1) & ~large, sizes)
         if several.any():
             numbers = np.repeat(np.arange(len(sizes)), sizes)[several]
             yield output(*links_within(numbers, prints[several], radius))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, prints = np.empty((0, 2), np.int64), np.empty(0, np.int64)
-        large, blocks = None, 0
+        blocks = 0
         for batch in batches:
             keys = np.concatenate([keys, np.stack([batch.column(c).to_numpy() for c in ("bucket", "part")], 1)])
             prints = np.concatenate([prints, batch.column("fingerprint").to_numpy()])
@@ -152,21 +167,14 @@ def link_sorted(radius: int, limit: int):
                 ahead = np.flatnonzero((keys != keys[-1]).any(axis=1))
                 end = int(ahead[-1]) + 1 if len(ahead) else 0  # where the last, perhaps unfinished bucket begins
                 if end:
-                    large_rows = (keys[:end] == large).all(axis=1) if large is not None else np.zeros(end, bool)
-                    if large_rows.any():
-                        yield output(prints[:end][large_rows], prints[:end][large_rows],
-                                     keys[:end, 0][large_rows], np.full(large_rows.sum(), blocks))
-                    yield from compare(keys[:end][~large_rows], prints[:end][~large_rows])
-                    large, blocks = None, 0
+                    yield from finish(keys[:end], prints[:end], blocks)
+                    blocks = 0
                 else:
-                    large, end = keys[0].copy(), limit
-                    yield output(prints[:end], prints[:end], keys[:end, 0], np.full(end, blocks))
+                    end = limit
+                    yield from pass_on(keys[0, 0], prints[:end], blocks)
                     blocks += 1
                 keys, prints = keys[end:], prints[end:]
-        large_rows = (keys == large).all(axis=1) if large is not None else np.zeros(len(keys), bool)
-        if large_rows.any():
-            yield output(prints[large_rows], prints[large_rows], keys[large_rows, 0], np.full(large_rows.sum(), blocks))
-        yield from compare(keys[~large_rows], prints[~large_rows])
+        yield from finish(keys, prints, blocks)
 
     return run
 
@@ -192,7 +200,7 @@ def near_links(prints: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:
         "bucket", "fingerprint",
         (F.least("part", "other") * (F.col("last") + 1) + F.greatest("part", "other")).alias("part"))
     again = (pairs.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-             .mapInArrow(link_sorted(radius, 2 * block), LINKS))
+             .mapInArrow(link_sorted(radius, 2 * block, divide=False), LINKS))
     return links.union(materialize(again).select("a", "b"))
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linework.llm import exact_dedup, simhash
@@ -68,6 +70,19 @@ def test_links_connect_everything_within_the_radius(spark, block):
     assert groups([(place[r["a"]], place[r["b"]]) for r in links]) == groups(np.argwhere(close))
 
 
+def test_blocks_of_a_large_bucket_keep_the_limit():
+    """Also the last block, where its rows arrive together with the next bucket. Any two blocks then fit
+    into one comparison, which refuses what is larger instead of leaving it out."""
+    buckets = np.repeat([1, 2], [36, 3])
+    rows = pa.record_batch({"bucket": buckets, "fingerprint": np.arange(39) << 20, "part": np.zeros(39, np.int64)})
+    batches = [rows.slice(start, 13) for start in (0, 13, 26)]
+    found = pa.Table.from_batches(simhash.link_sorted(4, 16)(batches)).to_pylist()
+    blocks = Counter(r["part"] for r in found if r["bucket"] == 1)
+    assert sum(blocks.values()) == 36 and max(blocks.values()) <= 16
+    with pytest.raises(ValueError, match="more than 32"):
+        list(simhash.link_sorted(4, 32, divide=False)(batches))
+
+
 def test_near_duplicates_and_texts_without_words(spark):
     long = " ".join(f"word{i}" for i in range(400))
     rows = [(4, long), (9, long.upper()), (2, long + " end"), (6, "quite another text with its own words"), (8, None), (7, " \n"), (3, "one")]
