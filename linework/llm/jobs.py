@@ -1,9 +1,9 @@
 """The training-data jobs as functions of (spark, data_dir).
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, ...), ``labels.parquet`` (doc_id, quality, toxic),
-``pages.parquet`` (page_id, url, html) and ``embeddings.parquet`` (vec_id, embedding). Tokenizer files are
-read from the folder named by the environment variable TOKENIZER_DIR on the driver and travel with the
-tasks.
+``pages.parquet`` (page_id, url, html), ``embeddings.parquet`` (vec_id, embedding) and ``benchmark.parquet``
+(item_id, text). Tokenizer files are read from the folder named by the environment variable TOKENIZER_DIR on the
+driver and travel with the tasks.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import (byte_bpe, exact_dedup, main_text, packing, quality, secret_scan, simhash, token_counts,
-                          toxicity, vector_search)
+from linework.llm import (byte_bpe, decontamination, exact_dedup, main_text, packing, quality, secret_scan, simhash,
+                          token_counts, toxicity, vector_search)
 from linework.llm.labelled import id_remainder, training_sample
 from linework.sources.tables import read_table
 
@@ -94,3 +94,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes decoded from them, as digests."""
     return byte_bpe.encode_and_decode(read_table(spark, data_dir, "documents"),
                                       tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and the items they come from."""
+    found = decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_item_ids").cast("long").alias("n_near_items"))
