@@ -11,10 +11,12 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +29,19 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "task long, rank_in_task long")
 
 
-#: Letters followed by ASCII marks. The last letter must be one that normalising leaves a single letter:
-#: a combining mark behind it would join the marks.
-MARKED_WORD = re.compile(r"([^\W\d_]+(?<=[\0-\u012f\u0131-\u058f]))([!-/:-@\[-`{-~]*)")
+#: Letters followed by ASCII marks. All letters are ones that normalising only lower-cases: it joins none of
+#: them with its neighbours and makes none into several characters.
+MARKED_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u0148\u014a-\u017e]+)([!-/:-@\[-`{-~]*)")
+
+
+def encoder(tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """The ids of each part as little-endian unsigned 32-bit bytes."""
+
+    def encode(parts: list[str]) -> list[bytes]:
+        found = (e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False))
+        return [pack(f"<{len(ids)}I", *ids) for ids in found]
+
+    return encode
 
 
 class WordTokenizer:
@@ -40,27 +52,27 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(model.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memory = Memory(self.encode_parts)
+        # The same merges without normalising and splitting, for words that need neither.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters, self.others = Memory(encoder(self.merges)), Memory(encoder(self.tokenizer))
         self.words = WordIds(self.encode_words, self.encode_text, keep_space=False)
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
     def encode_words(self, words: list[str]) -> list[bytes | None]:
-        """Words with marks behind them are split there, as the tokenizer does, so that both are found in
-        memory more often; ASCII letters are lower-cased, as it does too."""
-        split = [(m[1].lower() if m[1].isascii() else m[1], m[2]) if (m := MARKED_WORD.fullmatch(w)) else (w, "")
-                 for w in words]
-        known = self.memory.learn([part for both in split for part in both])
-        return [known[word] + known[marks] for word, marks in split]
+        """Letters are told from the marks behind them and lower-cased, as the tokenizer does, so that both are
+        found in memory more often; other words go through the whole tokenizer."""
+        split = [(m[1].lower(), m[2]) if (m := MARKED_WORD.fullmatch(w)) else ("", w) for w in words]
+        letters = self.letters.learn([word for word, _ in split])
+        others = self.others.learn([other for _, other in split])
+        return [letters[word] + others[other] for word, other in split]
 
     def encode_text(self, text: str) -> bytes:
-        return self.encode_parts([text])[0]
+        return encoder(self.tokenizer)([text])[0]
 
 
 def cut_documents(docs: DataFrame, model: bytes, size: int, end_id: int) -> DataFrame:
@@ -69,7 +81,8 @@ def cut_documents(docs: DataFrame, model: bytes, size: int, end_id: int) -> Data
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, ranks = WordTokenizer(model), TaskContext.get().partitionId(), Counter()
         for part in text_slices(batches):
-            ids, bounds = tokenizer.words.ids(part.column("text"))
+            # All white space is alike to the tokenizer; split at line ends too, words repeat more often.
+            ids, bounds = tokenizer.words.ids(pc.replace_substring(part.column("text"), "\n", " "))
             rows = []
             for doc, a, b in zip(part.column("doc_id").to_pylist(), bounds, bounds[1:], strict=False):
                 own = np.append(ids[a:b], end_id).astype("<u4")
