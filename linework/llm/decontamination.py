@@ -119,13 +119,15 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, rare: int =
     candidates = join_broadcast_inner(spots.where("exact"), windows.select("window_id", "terms"), "window_id")
     candidates = candidates.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
         "start", F.size("terms").alias("length"), "window_id", "terms"))).alias("candidates"))
-    # The array of one element keeps Catalyst from splitting the text again for every use of ``words``.
-    own = words.select("doc_id", F.inline(F.array(F.struct("words"))))
-    same = own["doc_id"].eqNullSafe(candidates["doc_id"])
+    # Texts are shuffled at most once, as they are, and never sorted. The array of one element keeps Catalyst from
+    # splitting a text again for every use of ``words``.
+    candidates = candidates.hint("shuffle_hash")
+    own = docs.select("doc_id", whole_text(text_column).alias("text")).join(
+        candidates, docs["doc_id"].eqNullSafe(candidates["doc_id"]), "left").select(docs["doc_id"], "text", "candidates")
+    own = own.select("doc_id", "candidates", F.inline(F.array(F.struct(text_words(F.col("text")).alias("words")))))
     found = F.filter("candidates", lambda c: F.slice("words", c["start"] + 1, c["length"]) == c["terms"])
-    checked = own.join(sized_broadcast(materialize(candidates)), same, "left").select(
-        own["doc_id"], F.size("words").alias("n_words"),
-        F.coalesce(F.transform(found, lambda c: c.dropFields("terms")), F.array()).alias("found"))
+    checked = own.select("doc_id", F.size("words").alias("n_words"),
+                         F.coalesce(F.transform(found, lambda c: c.dropFields("terms")), F.array()).alias("found"))
     return with_items(materialize(checked.withColumn("row", F.monotonically_increasing_id())), spots, windows, members, rare)
 
 
