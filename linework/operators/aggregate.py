@@ -6,7 +6,7 @@ step and a final step, so a key holding a third of all rows sends one partial ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,15 @@ def agg_sum_long(df: DataFrame, keys: Sequence[str], column: str, into: str = "t
 
 
 def agg_sum_two_level(df: DataFrame, inner_keys: Sequence[str], outer_keys: Sequence[str], column: str,
-                      into: str = "total") -> DataFrame:
+                      into: str = "total", attach: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Sum per inner key (for example per device), then per outer key (for example per type).
 
-    A group whose values are all null still appears, with 0.0.
+    ``attach`` adds the outer keys to the sums per inner key, for example by a join with a lookup table; without it
+    ``df`` has them already. A group whose values are all null still appears, with 0.0.
     """
-    inner = df.groupBy(*outer_keys, *inner_keys).agg(F.sum(column).alias("_inner"))
+    keys = [*inner_keys, *([] if attach else outer_keys)]
+    inner = df.groupBy(*keys).agg(F.sum(column).alias("_inner"))
+    inner = attach(inner) if attach else inner
     return inner.groupBy(*outer_keys).agg(F.coalesce(F.sum("_inner"), F.lit(0.0)).alias(into))
 
 

@@ -28,11 +28,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """Approximate in-memory size of ``df``: string bytes plus 8 bytes per other value and row."""
+    """Approximate in-memory size of ``df``: bytes of strings and of nested values as JSON, plus 8 per value and row."""
     terms = [F.lit(8)]
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
             terms.append(F.coalesce(F.octet_length(f.name), F.lit(0)) + 8)
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            terms.append(F.coalesce(F.octet_length(F.to_json(f.name)), F.lit(0)) + 8)
         else:
             terms.append(F.lit(8))
     total = df.select(sum(terms[1:], terms[0]).cast("bigint").alias("b")).agg(F.sum("b")).first()[0]

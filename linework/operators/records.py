@@ -20,6 +20,7 @@ from linework.functions import (
     trim_controls,
     whitespace_fields,
 )
+from linework.operators.clean import filter_min_fields, project_trimmed_fields
 from linework.operators.dedup import dedup_first_wins, dedup_last_wins
 
 MIN_FIELDS = 3
@@ -41,14 +42,17 @@ def parse_rows(lines: DataFrame, keep: tuple[str, ...] | list[str], fields: Colu
     return parts.select(*keep, F.inline(record))
 
 
+def split_lines(lines: DataFrame, keep: list[str], fields: Column) -> DataFrame:
+    """``keep`` columns and the array ``fields`` of each line. The split runs once, whatever is filtered on later."""
+    return lines.select(*keep, F.inline(F.array(F.struct(fields.alias("fields")))))
+
+
 def dept_records(dept_lines: DataFrame) -> DataFrame:
     """Department lines with three or more fields: line_no, deptno, dname, loc (all trimmed), n_fields."""
-    return parse_rows(dept_lines, ["line_no"], comma_fields("line"), lambda f: [
-        trim_controls(field(f, 1)).alias("deptno"),
-        trim_controls(field(f, 2)).alias("dname"),
-        trim_controls(field(f, 3)).alias("loc"),
-        F.size(f).alias("n_fields"),
-    ], MIN_FIELDS)
+    rows = filter_min_fields(split_lines(dept_lines, ["line_no"], comma_fields("line")), MIN_FIELDS)
+    rows = rows.withColumn("n_fields", F.size("fields"))
+    return project_trimmed_fields(rows, {"deptno": 1, "dname": 2, "loc": 3}, keep=["line_no", "n_fields"]).select(
+        "line_no", "deptno", "dname", "loc", "n_fields")
 
 
 def emp_records(emp_lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -66,11 +70,6 @@ def emp_records(emp_lines: DataFrame, keep_line: bool = False) -> DataFrame:
     ])
 
 
-def salary_value(sal: str = "sal") -> Column:
-    """A counted line's salary: the trimmed field as a 64-bit integer, failing the job otherwise."""
-    return strict_integer(trim_controls(F.col(sal)), "bigint", "salary")
-
-
 def device_records(device_lines: DataFrame) -> DataFrame:
     """Registry lines with three or more fields: line_no, id, type, serial, n_fields."""
     return parse_rows(device_lines, ["line_no"], whitespace_fields("line"), lambda f: [

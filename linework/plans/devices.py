@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions import iso_day
-from linework.operators.aggregate import agg_avg_composite_key
+from linework.operators.aggregate import agg_avg_composite_key, agg_sum_two_level
 from linework.operators.clean import fill_unmatched_label, filter_id_range, filter_not_null_date, filter_null_date
 from linework.operators.lookup import join_full_outer, sized_broadcast
 from linework.operators.order import sort_key_desc, sort_mixed_direction
@@ -199,14 +199,24 @@ def tagged_union_records(device_lines: DataFrame, reading_lines: DataFrame) -> D
     return merged.select("source", "id", "type", "date", "value_text")
 
 
+def undated_readings(reading_lines: DataFrame, low: int, high: int) -> DataFrame:
+    """Undated readings of ids in (low, high)."""
+    recs = reading_records(reading_lines, keep=()).withColumnRenamed("did", "id")
+    return filter_null_date(filter_id_range(recs, "id", low, high), "date")
+
+
+def with_registered(per_id: DataFrame, device_lines: DataFrame, low: int, high: int, default: str) -> DataFrame:
+    """``per_id`` with the type of each id, and rows for registered ids in (low, high) that it lacks."""
+    joined = join_full_outer(per_id, filter_id_range(current_types(device_lines), "id", low, high), "id")
+    return fill_unmatched_label(joined, "type", default)
+
+
 def undated_sums(device_lines: DataFrame, reading_lines: DataFrame, low: int, high: int, default: str) -> DataFrame:
     """Per id in (low, high), registered or sending: type, undated lines, valid ones of them, and their sum."""
-    undated = filter_null_date(filter_id_range(reading_records(reading_lines, keep=()), "did", low, high), "date")
-    per_id = undated.groupBy(F.col("did").alias("id")).agg(
+    per_id = undated_readings(reading_lines, low, high).groupBy("id").agg(
         F.count(F.lit(1)).alias("readings"), F.count("value").alias("counted"), F.sum("value").alias("total_value")
     )
-    joined = join_full_outer(per_id, filter_id_range(current_types(device_lines), "id", low, high), "id")
-    return fill_unmatched_label(joined, "type", default).select(
+    return with_registered(per_id, device_lines, low, high, default).select(
         "id", "type", *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("readings", "counted")),
         F.coalesce(F.col("total_value"), F.lit(0.0)).alias("total_value"),
     )
@@ -221,8 +231,9 @@ def undated_total_by_device(device_lines: DataFrame, reading_lines: DataFrame,
 def undated_total_by_type(device_lines: DataFrame, reading_lines: DataFrame,
                           low: int = 0, high: int = 1000, default: str = "unknown") -> DataFrame:
     """Undated reading totals per type, descending by type; idle types total 0.0."""
-    per_id = undated_total_by_device(device_lines, reading_lines, low, high, default)
-    return sort_key_desc(per_id.groupBy("type").agg(F.sum("total_value").alias("total_value")), "type")
+    return sort_key_desc(agg_sum_two_level(
+        undated_readings(reading_lines, low, high), ["id"], ["type"], "value", "total_value",
+        attach=lambda per_id: with_registered(per_id, device_lines, low, high, default)), "type")
 
 
 def dated_readings(device_lines: DataFrame, reading_lines: DataFrame, low: int, high: int, default: str) -> DataFrame:

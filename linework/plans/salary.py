@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from linework.functions import trim_controls
 from linework.operators.aggregate import agg_sum_long
-from linework.operators.clean import filter_nonempty
+from linework.operators.clean import cast_strict_integer, filter_nonempty
 from linework.operators.lookup import join_broadcast_inner, join_left_outer, sized_broadcast
 from linework.operators.order import sort_key_asc
-from linework.operators.records import departments, dept_records, emp_records, salary_value
+from linework.operators.records import departments, dept_records, emp_records
 from linework.session import materialize
 
 # DuckDB SQL over the raw line tables: departments and employee lines parsed by the same rules
@@ -171,7 +171,8 @@ def with_departments(emp: DataFrame, dept_lines: DataFrame, keep: tuple[str, ...
     """Parsed employee lines that have a salary and a listed department: deptno, dname, loc, salary, ``keep``."""
     depts = departments(dept_lines).select("deptno", "dname", "loc")
     joined = join_broadcast_inner(filter_nonempty(emp, "sal").select("deptno", "sal", *keep), depts, "deptno")
-    return joined.select("deptno", "dname", "loc", *keep, salary_value("sal").alias("salary"))
+    counted = joined.select("deptno", "dname", "loc", *keep, F.col("sal").alias("salary"))
+    return cast_strict_integer(counted, "salary", "bigint")
 
 
 def counted_lines(emp_lines: DataFrame, dept_lines: DataFrame, keep: tuple[str, ...] = (),

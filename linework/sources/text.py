@@ -1,52 +1,53 @@
 """Raw delimited text files as line tables.
 
-``spark.read.text`` yields lines without their numbers. Each split's lines are numbered from
-the row order within the split plus the line counts of the earlier splits of the same file; the
-table of splits has one row per split and is joined back with a measured broadcast. The landing
-time of a reading file is its modification time.
+``spark.read.text`` yields lines without their numbers. A first scan counts the lines of each split of a file;
+the table of splits has one row per split and is joined to a second scan with a measured broadcast, so the
+text itself is never stored or shuffled. Lines end with LF or CR LF.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions import comma_fields, field, split_fields, trim_controls, whitespace_fields
 from linework.operators.lookup import sized_broadcast
+from linework.operators.records import split_lines
 from linework.session import materialize
 
 
+def landing_time() -> Column:
+    """When a file landed: the time in a folder named ``landed=...`` on its path, else its modification time."""
+    named = F.regexp_extract(F.try_url_decode("_metadata.file_path"), r"/landed=([^/]+)/", 1)
+    # Names of folders escape some characters themselves, and the path escapes them once more.
+    return F.coalesce(F.try_url_decode(named).try_cast("timestamp_ntz"),
+                      F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("landed")
+
+
 def read_text_lines(spark: SparkSession, paths: str | list[str], with_landed: bool = False,
                     numbered: bool = True) -> DataFrame:
-    """Lines of text files as (file, line_no, [landed,] line); line_no is 1-based per file.
+    """Lines of text files, subfolders included, as (file, line_no, [landed,] line); line_no is 1-based per file.
 
-    Numbering needs two passes over a stored copy of the lines. Jobs that never use line
-    positions (sums over employee or reading files) pass ``numbered=False`` and get a null
-    ``line_no`` from a single streaming scan instead.
+    Numbering reads the files twice. Jobs that never use line positions (sums over employee or reading files) pass
+    ``numbered=False`` and get a null ``line_no`` from a single scan. A file that changes between the two
+    scans fails the job.
     """
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths, lineSep="\n")
+    columns = [F.col("_metadata.file_path").alias("file"), *([landing_time()] if with_landed else []),
+               F.regexp_replace("value", "\r\\z", "").alias("line")]
     if not numbered:
-        plain = spark.read.text(paths).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            *([F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed")] if with_landed else []),
-            F.col("value").alias("line"),
-        )
-        return plain
-    raw = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.col("_metadata.file_modification_time").alias("_modified"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    )
-    raw = materialize(raw)
-    splits = raw.groupBy("file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+        return raw.select(*columns).withColumn("line_no", F.lit(None).cast("bigint")).select(
+            "file", "line_no", *(["landed"] if with_landed else []), "line")
+    place = [F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row")]
+    splits = materialize(raw.select(F.col("_metadata.file_path").alias("file"), *place).groupBy("file", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")))
     earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = raw.join(sized_broadcast(offsets), ["file", "_start"])
-    line_no = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no")
-    landed = [F.col("_modified").cast("timestamp_ntz").alias("landed")] if with_landed else []
-    return numbered.select("file", line_no, *landed, "line")
+    offsets = splits.select("file", "_start", "_first", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    found = raw.select(*columns, *place).join(sized_broadcast(offsets), ["file", "_start"], "left")
+    within = F.col("_row") - F.col("_first")
+    line_no = F.when((within >= 0) & (within < F.col("_n")), F.col("_offset") + within + 1).otherwise(
+        F.raise_error(F.concat(F.lit("changed while being read: "), "file")).cast("bigint"))
+    return found.select("file", line_no.alias("line_no"), *(["landed"] if with_landed else []), "line")
 
 
 def read_single_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -79,14 +80,15 @@ def scan_lookup_table(spark: SparkSession, paths: str | list[str], key_pos: int,
     )
 
 
-def scan_comma_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def scan_comma_records(spark: SparkSession, paths: str | list[str], numbered: bool = True) -> DataFrame:
     """Comma-separated text files as (file, line_no, fields); quotes are ordinary characters and
-    trailing empty fields are dropped."""
-    return read_text_lines(spark, paths).select("file", "line_no", comma_fields("line").alias("fields"))
+    trailing empty fields are dropped. Without ``numbered``, ``line_no`` is null and files are read once."""
+    return split_lines(read_text_lines(spark, paths, numbered=numbered), ["file", "line_no"], comma_fields("line"))
 
 
-def scan_whitespace_records(spark: SparkSession, paths: str | list[str], with_landed: bool = False) -> DataFrame:
-    """Text files split on runs of whitespace as (file, line_no, [landed,] fields)."""
-    lines = read_text_lines(spark, paths, with_landed=with_landed)
-    landed = ["landed"] if with_landed else []
-    return lines.select("file", "line_no", *landed, whitespace_fields("line").alias("fields"))
+def scan_whitespace_records(spark: SparkSession, paths: str | list[str], with_landed: bool = False,
+                            numbered: bool = True) -> DataFrame:
+    """Text files split on runs of whitespace as (file, line_no, [landed,] fields). Without ``numbered``,
+    ``line_no`` is null and files are read once."""
+    lines = read_text_lines(spark, paths, with_landed=with_landed, numbered=numbered)
+    return split_lines(lines, ["file", "line_no", *(["landed"] if with_landed else [])], whitespace_fields("line"))
