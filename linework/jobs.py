@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.plans import devices, estimates, levels, models, nightly, quality, readings, repair, reports, salary
+from linework.plans import (devices, estimates, levels, models, nightly, quality, readings, repair, reports, salary,
+                            spelling, turnover)
 from linework.session import scratch_path
 from linework.sources import tables
 from linework.sources.versioned import VersionedStore
@@ -324,3 +325,11 @@ def odd_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_path(spark, "clean-readings")
     rejected = reports.reading_quarantine(tables.reading_file(spark, data_dir), scratch_path(spark, "rejected"), table)
     return repair.repair_odd_dates(rejected, table, scratch_path(spark, "still-rejected"))
+
+
+def weekly_device_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turnover.weekly_device_turnover(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def dept_spelling_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling.dept_spelling_splits(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir))

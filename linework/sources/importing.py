@@ -15,11 +15,12 @@ SOURCES = {"dept": "dept_file", "emp": "emp_file", "device": "device_file", "rea
 
 
 def delivered_name(root: str) -> Column:
-    """The name of a file: what a folder ``file=...`` on its path says, else its path under ``root``."""
+    """The name of a file: what a folder ``file=...`` on its path says, else its path under ``root`` without the
+    folder that tells when it landed."""
     path = F.try_url_decode("file")
     named = F.regexp_extract(path, r"/file=([^/]+)/", 1)
     below = F.substring_index(path, root.rstrip("/").rsplit("/", 1)[-1] + "/", -1)
-    return F.when(named != "", F.try_url_decode(named)).otherwise(below)
+    return F.when(named != "", F.try_url_decode(named)).otherwise(F.regexp_replace(below, "^landed=[^/]+/", ""))
 
 
 def import_text_files(spark: SparkSession, dept: str, emp: str, devices: str, readings: str, out: str) -> None:

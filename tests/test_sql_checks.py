@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from linework import jobs
-from linework.plans import devices, estimates, levels, nightly, quality, readings, repair, reports, salary
+from linework.plans import (devices, estimates, levels, nightly, quality, readings, repair, reports, salary, spelling,
+                            turnover)
 from tests.sqlcheck import assert_matches_sql
 
 CHECKS = {
@@ -73,6 +74,8 @@ CHECKS = {
     "device_level_shifts": (jobs.device_level_shifts, levels.DEVICE_LEVEL_SHIFTS_SQL),
     "nightly_reports": (jobs.nightly_reports, nightly.NIGHTLY_REPORTS_SQL),
     "odd_date_repair": (jobs.odd_date_repair, repair.ODD_DATE_REPAIR_SQL),
+    "weekly_device_turnover": (jobs.weekly_device_turnover, turnover.WEEKLY_DEVICE_TURNOVER_SQL),
+    "dept_spelling_splits": (jobs.dept_spelling_splits, spelling.DEPT_SPELLING_SPLITS_SQL),
     "reading_landing_delay": (jobs.reading_landing_delay, quality.READING_LANDING_DELAY_SQL),
 }
 
