@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.plans import (devices, estimates, levels, models, nightly, quality, readings, repair, reports, salary,
-                            spelling, turnover)
+                            silence, spelling, turnover, twins)
 from linework.session import scratch_path
 from linework.sources import tables
 from linework.sources.versioned import VersionedStore
@@ -333,3 +333,11 @@ def weekly_device_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dept_spelling_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.dept_spelling_splits(tables.emp_file(spark, data_dir), tables.dept_file(spark, data_dir))
+
+
+def device_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return twins.device_twins(tables.device_file(spark, data_dir), tables.reading_file(spark, data_dir))
+
+
+def device_silence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silence.device_silence_forecast(tables.reading_file(spark, data_dir))

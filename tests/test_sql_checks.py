@@ -10,7 +10,7 @@ import pytest
 
 from linework import jobs
 from linework.plans import (devices, estimates, levels, nightly, quality, readings, repair, reports, salary, spelling,
-                            turnover)
+                            turnover, twins)
 from tests.sqlcheck import assert_matches_sql
 
 CHECKS = {
@@ -76,6 +76,7 @@ CHECKS = {
     "odd_date_repair": (jobs.odd_date_repair, repair.ODD_DATE_REPAIR_SQL),
     "weekly_device_turnover": (jobs.weekly_device_turnover, turnover.WEEKLY_DEVICE_TURNOVER_SQL),
     "dept_spelling_splits": (jobs.dept_spelling_splits, spelling.DEPT_SPELLING_SPLITS_SQL),
+    "device_twins": (jobs.device_twins, twins.DEVICE_TWINS_SQL),
     "reading_landing_delay": (jobs.reading_landing_delay, quality.READING_LANDING_DELAY_SQL),
 }
 
