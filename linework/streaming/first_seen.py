@@ -1,59 +1,66 @@
 """First appearance of each device id in the landing readings, with alerts for unknown ids.
 
-The stored table has one row per device id (bounded by the number of devices). Each
-micro-batch's earliest (landing time, file) per id is merged with it; an id that appears for
-the first time without a registry line raises one alert, appended once.
+Spark's state remembers which ids were seen, so each id is written once, when it first appears. Files land in time
+order, so that row is final.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from linework.operators.lookup import sized_broadcast
+from linework.operators.lookup import join_left_outer
 from linework.operators.records import current_types, reading_records
 from linework.session import materialize
-from linework.sources.versioned import VersionedStore
-from linework.streaming.landing import landing_stream, run_batches
+from linework.streaming.landing import from_micros, landing_stream, read_output, run_to_folder, to_micros
 
 SEEN_SCHEMA = "did INT, first_landed TIMESTAMP_NTZ, first_file STRING, registered BOOLEAN"
-ALERT_SCHEMA = "did INT, first_landed TIMESTAMP_NTZ, first_file STRING"
+FIRST_SCHEMA = "did INT, landed BIGINT, file STRING"
+
+
+def earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    """The first row per device, by landing time and then by file name."""
+    return rows.sort_values(["landed", "file"]).drop_duplicates("did")
+
 
+def first_sightings(lines: DataFrame, device_lines: DataFrame) -> DataFrame:
+    """One row per device id of a stream of lines, when the id first appears. ``registered`` tells whether the registry
+    had it when the stream was started."""
 
-def first_seen_step(device_lines: DataFrame):
-    known = sized_broadcast(materialize(
-        current_types(device_lines).select(F.col("id").alias("did"), F.lit(True).alias("_known"))
-    ))
+    def combine(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A device may send a third of all lines: few of them leave the task.
+        return map(earliest, batches)
 
-    def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
-        firsts = reading_records(batch, keep=("landed", "file")).groupBy("did").agg(
-            F.min(F.struct("landed", "file")).alias("_first")
-        )
-        before = store.read("seen", SEEN_SCHEMA)
-        new_ids = firsts.join(before.select("did"), "did", "left_anti")
-        merged = before.select("did", F.struct(F.col("first_landed").alias("landed"), F.col("first_file").alias("file")).alias("_first")).unionByName(firsts)
-        seen = merged.groupBy("did").agg(F.min("_first").alias("_first")).join(known, "did", "left").select(
-            "did", F.col("_first.landed").alias("first_landed"), F.col("_first.file").alias("first_file"),
-            F.coalesce(F.col("_known"), F.lit(False)).alias("registered"),
-        )
-        alerts = new_ids.join(known, "did", "left_anti").select(
-            "did", F.col("_first.landed").alias("first_landed"), F.col("_first.file").alias("first_file")
-        )
-        store.commit(batch_id, replace={"seen": seen}, append={"alerts": alerts})
+    def once(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if not state.exists:
+            state.update((True,))
+            yield earliest(pd.concat(map(earliest, batches)))
 
-    return step
+    known = materialize(current_types(device_lines).select(F.col("id").alias("did"), F.lit(True).alias("known")))
+    readings = reading_records(lines, keep=("landed", "file")).select("did", to_micros("landed").alias("landed"), "file")
+    firsts = readings.where("did IS NOT NULL").mapInPandas(combine, FIRST_SCHEMA).groupBy("did").applyInPandasWithState(
+        once, FIRST_SCHEMA, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout)
+    return join_left_outer(firsts, known, "did").select(
+        "did", from_micros("landed").alias("first_landed"), F.col("file").alias("first_file"),
+        F.coalesce("known", F.lit(False)).alias("registered"))
 
 
-def run_first_seen(spark: SparkSession, landing_dir: str, device_lines: DataFrame, state_dir: str,
-                   checkpoint_dir: str, files_per_trigger: int | None = None) -> VersionedStore:
-    store = VersionedStore(spark, state_dir)
-    run_batches(landing_stream(spark, landing_dir, files_per_trigger), store, checkpoint_dir, first_seen_step(device_lines))
-    return store
+def run_first_seen(spark: SparkSession, landing_dir: str, device_lines: DataFrame, output_dir: str,
+                   checkpoint_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the landings and return what :func:`first_seen` finds in ``output_dir`` afterwards."""
+    lines = landing_stream(spark, landing_dir, files_per_trigger)
+    run_to_folder(first_sightings(lines, device_lines), output_dir, checkpoint_dir)
+    return first_seen(spark, output_dir)
 
 
-def first_seen(store: VersionedStore) -> DataFrame:
-    return store.read("seen", SEEN_SCHEMA)
+def first_seen(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_output(spark, output_dir, SEEN_SCHEMA)
 
 
-def unregistered_alerts(store: VersionedStore) -> DataFrame:
-    return store.read_appended("alerts", ALERT_SCHEMA)
+def unregistered_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One alert per id that had no registry line when it first appeared."""
+    return first_seen(spark, output_dir).where(~F.col("registered")).drop("registered")

@@ -1,8 +1,7 @@
 """Reading lines per landing hour and device type, as hourly tumbling windows.
 
-Each micro-batch adds its counts to the stored open (hour, type) rows. Files land in time order,
-so an hour is complete once a line landed at or after its end; complete hours move once to an
-appended table and leave the state, which therefore holds only the hours still open.
+Files land in time order, so an hour is complete once a line landed at or after its end. Spark's state holds the hours
+that are still open; each is written once, when complete. The latest hour is counted from its landing files.
 """
 
 from __future__ import annotations
@@ -12,55 +11,36 @@ from pyspark.sql import functions as F
 
 from linework.operators.records import reading_records
 from linework.plans.devices import join_types, prepared_types
-from linework.sources.versioned import VersionedStore
-from linework.streaming.landing import landing_stream, run_batches
+from linework.streaming.landing import (LANDING_SCHEMA, from_micros, landing_stream, read_output, run_to_folder,
+                                        to_micros)
 
 HOURS_SCHEMA = "window_start TIMESTAMP_NTZ, type STRING, rows BIGINT, valid BIGINT, undated BIGINT"
-PROGRESS_SCHEMA = "max_landed TIMESTAMP_NTZ"
+HOUR = 3_600_000_000  # microseconds
 
 
-def hourly_step(device_lines: DataFrame):
-    types = prepared_types(device_lines)
-
-    def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
-        rows = join_types(reading_records(batch, keep=("landed",)), types, "")
-        partial = rows.groupBy(F.window("landed", "1 hour")["start"].alias("window_start"), "type").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("value").alias("valid"),
-            F.count(F.when(F.col("date").isNull(), 1)).alias("undated"),
-        )
-        hours = store.read("open", HOURS_SCHEMA).unionByName(partial).groupBy("window_start", "type").agg(
-            F.sum("rows").alias("rows"), F.sum("valid").alias("valid"), F.sum("undated").alias("undated"),
-        ).persist()
-        progress = store.read("progress", PROGRESS_SCHEMA).unionByName(
-            batch.agg(F.max("landed").alias("max_landed"))
-        ).agg(F.max("max_landed").alias("max_landed"))
-        latest = progress.first()["max_landed"]
-        complete = F.lit(False) if latest is None else (
-            F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(str(latest)).cast("timestamp_ntz")
-        )
-        store.commit(
-            batch_id,
-            replace={"open": hours.where(~complete), "progress": progress},
-            append={"emitted": hours.where(complete)},
-        )
-        hours.unpersist()
-
-    return step
+def count_by_hour(lines: DataFrame, types: DataFrame) -> DataFrame:
+    """Lines, valid values and undated readings per hour and type of a table or a stream of lines."""
+    timed = lines.withColumn("clock", F.timestamp_micros(to_micros("landed"))).withWatermark("clock", "0 seconds")
+    rows = join_types(reading_records(timed, keep=("clock",)), types, "")
+    counts = rows.groupBy(F.window("clock", "1 hour").alias("hour"), "type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("value").alias("valid"),
+        F.count(F.when(F.col("date").isNull(), 1)).alias("undated"),
+    )
+    return counts.select(from_micros("unix_micros(hour.start)").alias("window_start"), "type", "rows", "valid", "undated")
 
 
-def run_hourly_counts(spark: SparkSession, landing_dir: str, device_lines: DataFrame, state_dir: str,
-                      checkpoint_dir: str, files_per_trigger: int | None = None) -> VersionedStore:
-    store = VersionedStore(spark, state_dir)
-    run_batches(landing_stream(spark, landing_dir, files_per_trigger), store, checkpoint_dir, hourly_step(device_lines))
-    return store
-
-
-def hourly_counts(store: VersionedStore) -> DataFrame:
-    """Every hour so far, complete or still open."""
-    return complete_hours(store).unionByName(store.read("open", HOURS_SCHEMA))
+def run_hourly_counts(spark: SparkSession, landing_dir: str, device_lines: DataFrame, output_dir: str,
+                      checkpoint_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the landings and return every hour so far, the latest included."""
+    types = prepared_types(device_lines)
+    run_to_folder(count_by_hour(landing_stream(spark, landing_dir, files_per_trigger), types), output_dir, checkpoint_dir)
+    landed = spark.read.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true").parquet(landing_dir)
+    latest = landed.agg(F.max("landed").alias("time")).select(to_micros("time")).first()[0] or 0
+    hour = landed.where(F.col("landed") >= from_micros(str(latest - latest % HOUR)))
+    return complete_hours(spark, output_dir).unionByName(count_by_hour(hour, types))
 
 
-def complete_hours(store: VersionedStore) -> DataFrame:
-    """Hours emitted once complete."""
-    return store.read_appended("emitted", HOURS_SCHEMA)
+def complete_hours(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Hours written once complete."""
+    return read_output(spark, output_dir, HOURS_SCHEMA)

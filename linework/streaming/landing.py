@@ -8,17 +8,32 @@ Per-batch jobs merge each micro-batch into a :class:`VersionedStore` whose versi
 batch id. Spark's checkpoint records which files each batch id covers; after a restart a batch
 is replayed with the same id and files, and the runner skips it if that version is already
 committed. Together that stores each landing exactly once.
+
+Jobs whose memory fits Spark's own streaming state write their results with :func:`run_to_folder` instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linework.sources.versioned import VersionedStore
+from linework.sources.versioned import VersionedStore, no_such_path
 
 LANDING_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, line STRING"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def to_micros(time: str) -> Column:
+    """Microseconds from 1970 to a column of times without zone, whatever the session's time zone."""
+    return F.expr(f"CAST(1000000 * CAST(CAST({time} - {EPOCH} AS INTERVAL SECOND) AS DECIMAL(18, 6)) AS BIGINT)")
+
+
+def from_micros(micros: str) -> Column:
+    """The time without zone so many microseconds after 1970."""
+    return F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, CAST({micros} AS DECIMAL(18, 0)) / 1000000)")
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
@@ -67,3 +82,22 @@ def run_batches(stream: DataFrame, store: VersionedStore, checkpoint_dir: str,
     query = writer.start()
     if available_now:
         query.awaitTermination()
+
+
+def run_to_folder(results: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> None:
+    """Append the rows of a streaming DataFrame to ``output_dir`` as Parquet, each exactly once, also after a stop."""
+    writer = results.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start(output_dir)
+    if available_now:
+        query.awaitTermination()
+
+
+def read_output(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """What :func:`run_to_folder` has written so far; empty before the first run."""
+    try:
+        return spark.read.schema(schema).parquet(output_dir)
+    except AnalysisException as error:
+        if not no_such_path(error):
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,74 +1,89 @@
 """Devices that fall silent: an alert while the silence lasts, and its end once the device is heard again.
 
-Every landed line of a device is a sign of life at its landing time. The state has one row per device with the
-time it was last heard. A silence is over when the next sign of life comes later than ``max_silence``; it lasts
-when the newest landing of any device is later than that. Each outage raises one alert, whether it was first
-seen open or already over, so alerts do not depend on how landings are grouped into micro-batches.
+Every landed line of a device is a sign of life at its landing time. Spark's state holds the time each device was last
+heard. The newest landing of any line is the clock: once it is more than ``max_silence`` later, the device's timer ends
+and the outage is written with no end. When the device is heard again, the outage is written once more with its end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from linework.functions import field, strict_integer, whitespace_fields
+from linework.operators.records import MIN_FIELDS
+from linework.streaming.landing import from_micros, landing_stream, read_output, run_to_folder, to_micros
+
+EVENT_SCHEMA = "did INT, silent_from TIMESTAMP_NTZ, heard_again TIMESTAMP_NTZ"
+HEARD_SCHEMA = "last_heard BIGINT, alerted BOOLEAN"
+
+
+def signs_of_life(lines: DataFrame) -> DataFrame:
+    """did and landed (in microseconds) of every line, without most repeats; did is null for lines of too few fields,
+    which only move the clock."""
+
+    def once(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A device may send a third of all lines: few of them leave the task.
+        for batch in batches:
+            yield batch.drop_duplicates()
+
+    fields = F.col("fields")
+    did = F.when(F.size(fields) >= MIN_FIELDS, strict_integer(field(fields, 1), "int", "device id"))
+    return lines.select(whitespace_fields("line").alias("fields"), to_micros("landed").alias("landed")).select(
+        did.alias("did"), "landed").mapInPandas(once, "did INT, landed BIGINT")
+
+
+def outage_events(lines: DataFrame, max_silence: str = "48 hours") -> DataFrame:
+    """Each outage of a stream of lines once when it is noticed, and once more when it ends."""
+    limit = pd.Timedelta(max_silence) // pd.Timedelta(microseconds=1)
+
+    def follow(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        did, events = key[0], []
+        if did is None or pd.isna(did):
+            return
+        last, alerted = state.get if state.exists else (None, False)
+        if state.hasTimedOut:
+            events.append((did, last, None))
+            state.update((last, True))
+        else:
+            for time in sorted({int(t) for batch in batches for t in batch["landed"].dropna().unique()}):
+                if last is not None and time - last > limit:
+                    if not alerted:
+                        events.append((did, last, None))
+                    events.append((did, last, time))
+                if last is None or time > last:
+                    last, alerted = time, False
+            if last is not None:
+                state.update((last, alerted))
+                if not alerted:
+                    state.setTimeoutTimestamp(max((last + limit) // 1000, state.getCurrentWatermarkMs() + 1))
+        if events:
+            yield pd.DataFrame(events, columns=["did", "silent_from", "heard_again"]).astype(
+                {"did": "int32", "silent_from": "int64", "heard_again": "Int64"})
+
+    signs = signs_of_life(lines).withColumn("clock", F.timestamp_micros("landed")).withWatermark("clock", "0 seconds")
+    events = signs.groupBy("did").applyInPandasWithState(
+        follow, "did INT, silent_from BIGINT, heard_again BIGINT", HEARD_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return events.select("did", from_micros("silent_from").alias("silent_from"), from_micros("heard_again").alias("heard_again"))
+
+
+def run_outages(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
+                files_per_trigger: int | None = None, max_silence: str = "48 hours") -> DataFrame:
+    """Follow the landings and return what :func:`outages` finds in ``output_dir`` afterwards."""
+    run_to_folder(outage_events(landing_stream(spark, landing_dir, files_per_trigger), max_silence), output_dir, checkpoint_dir)
+    return outages(spark, output_dir)
+
 
-from linework.operators.records import reading_records
-from linework.sources.versioned import VersionedStore
-from linework.streaming.landing import landing_stream, run_batches
-
-HEARD_SCHEMA = "did INT, last_heard TIMESTAMP_NTZ, silent BOOLEAN"
-PROGRESS_SCHEMA = "max_landed TIMESTAMP_NTZ"
-CLOSED_SCHEMA = "did INT, silent_from TIMESTAMP_NTZ, heard_again TIMESTAMP_NTZ"
-ALERT_SCHEMA = "did INT, silent_from TIMESTAMP_NTZ"
-
-
-def outage_step(max_silence: str = "48 hours"):
-    limit = F.expr(f"INTERVAL {max_silence}")
-
-    def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
-        progress = store.read("progress", PROGRESS_SCHEMA).unionByName(
-            batch.agg(F.max("landed").alias("max_landed"))
-        ).agg(F.max("max_landed").alias("max_landed"))
-        latest = F.lit(str(progress.first()["max_landed"])).try_cast("timestamp_ntz")
-        signs = reading_records(batch, keep=("landed",)).groupBy("did", F.col("landed").alias("heard")).agg(
-            F.lit(False).alias("alerted")
-        )
-        before = store.read("devices", HEARD_SCHEMA).toDF("did", "heard", "alerted")
-        # One row per device and landing time, so even a very busy device has few.
-        following = F.lead("heard").over(Window.partitionBy("did").orderBy("heard", F.desc("alerted")))
-        times = before.unionByName(signs).withColumn("next", following).persist()
-        closed = times.where(F.col("heard") + limit < F.col("next"))
-        lasting = times.where(F.col("next").isNull()).withColumn("silent", F.col("heard") + limit < latest)
-        alerts = closed.select("did", "heard", "alerted").unionByName(
-            lasting.where("silent").select("did", "heard", "alerted")
-        ).where(~F.col("alerted"))
-        store.commit(
-            batch_id,
-            replace={"devices": lasting.select("did", F.col("heard").alias("last_heard"), "silent"), "progress": progress},
-            append={
-                "closed": closed.select("did", F.col("heard").alias("silent_from"), F.col("next").alias("heard_again")),
-                "alerts": alerts.select("did", F.col("heard").alias("silent_from")),
-            },
-        )
-        times.unpersist()
-
-    return step
-
-
-def run_outages(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                files_per_trigger: int | None = None, max_silence: str = "48 hours") -> VersionedStore:
-    store = VersionedStore(spark, state_dir)
-    run_batches(landing_stream(spark, landing_dir, files_per_trigger), store, checkpoint_dir, outage_step(max_silence))
-    return store
-
-
-def outages(store: VersionedStore) -> DataFrame:
+def outages(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every outage so far; ``heard_again`` is null while it lasts."""
-    lasting = store.read("devices", HEARD_SCHEMA).where("silent").select(
-        "did", F.col("last_heard").alias("silent_from"), F.lit(None).cast("timestamp_ntz").alias("heard_again")
-    )
-    return store.read_appended("closed", CLOSED_SCHEMA).unionByName(lasting)
+    return read_output(spark, output_dir, EVENT_SCHEMA).groupBy("did", "silent_from").agg(
+        F.max("heard_again").alias("heard_again"))
 
 
-def outage_alerts(store: VersionedStore) -> DataFrame:
+def outage_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The alerts raised so far, one per outage."""
-    return store.read_appended("alerts", ALERT_SCHEMA)
+    return read_output(spark, output_dir, EVENT_SCHEMA).where("heard_again IS NULL").drop("heard_again")

@@ -120,22 +120,22 @@ def test_a_line_added_by_a_resend_is_stored_once(spark, tmp_path):
 
 def test_hourly_counts_and_complete_hours(spark, tmp_path):
     landing = _stage(spark, str(tmp_path / "landing"))
-    store = hourly.run_hourly_counts(spark, landing, single_file(spark, DEVICES), str(tmp_path / "state"),
+    counts = hourly.run_hourly_counts(spark, landing, single_file(spark, DEVICES), str(tmp_path / "state"),
                                      str(tmp_path / "ckpt"), files_per_trigger=1)
-    got = {(r.window_start.hour, r.type): (r.rows, r.valid, r.undated) for r in hourly.hourly_counts(store).collect()}
+    got = {(r.window_start.hour, r.type): (r.rows, r.valid, r.undated) for r in counts.collect()}
     assert got[(9, "HOT")] == (1, 1, 1) and got[(10, "HOT")] == (1, 1, 0) and got[(11, "HOT")] == (2, 2, 0)
     assert got[(10, "A")] == (2, 1, 0) and got[(9, "")] == (1, 1, 0) and got[(14, "HOT")] == (1, 1, 1)
-    complete = {r.window_start for r in hourly.complete_hours(store).collect()}
+    complete = {r.window_start for r in hourly.complete_hours(spark, str(tmp_path / "state")).collect()}
     assert max(complete) == T0.replace(hour=14) and T0 + datetime.timedelta(hours=26) not in complete
 
 
 def test_first_seen_alerts_once(spark, tmp_path):
     landing = _stage(spark, str(tmp_path / "landing"))
-    store = first_seen.run_first_seen(spark, landing, single_file(spark, DEVICES), str(tmp_path / "state"),
+    found = first_seen.run_first_seen(spark, landing, single_file(spark, DEVICES), str(tmp_path / "state"),
                                       str(tmp_path / "ckpt"), files_per_trigger=1)
-    seen = {r.did: (r.first_landed, r.first_file, r.registered) for r in first_seen.first_seen(store).collect()}
+    seen = {r.did: (r.first_landed, r.first_file, r.registered) for r in found.collect()}
     assert seen[9] == (T0, "t/a.txt", False) and seen[3][2] is True and seen[12][2] is False
-    alerts = sorted(r.did for r in first_seen.unregistered_alerts(store).collect())
+    alerts = sorted(r.did for r in first_seen.unregistered_alerts(spark, str(tmp_path / "state")).collect())
     assert alerts == [9, 12]
 
 
@@ -150,16 +150,24 @@ def test_each_outage_raises_one_alert(spark, tmp_path, files):
 
     land("a", 0, ["1 x 1", "2 x 1", "3 x 1"])
     land("b", 48, ["1 \\N oops", "4 x 1"])
-    store = outages.run_outages(*args)
-    assert outages.outages(store).isEmpty()  # exactly 48 hours is no outage
+    assert outages.run_outages(*args).isEmpty()  # exactly 48 hours is no outage
     land("c", 49, ["short"])
-    store = outages.run_outages(*args)
-    assert sorted(rows(outages.outages(store))) == [(2, T0, None), (3, T0, None)]
+    assert sorted(rows(outages.run_outages(*args))) == [(2, T0, None), (3, T0, None)]
     land("d", 60, ["2 x 1"])
-    store = outages.run_outages(*args)
-    assert sorted(rows(outages.outages(store)), key=str) == sorted(
+    assert sorted(rows(outages.run_outages(*args)), key=str) == sorted(
         [(2, T0, T0 + datetime.timedelta(hours=60)), (3, T0, None)], key=str)
-    assert sorted(rows(outages.outage_alerts(store))) == [(2, T0), (3, T0)]
+    assert sorted(rows(outages.outage_alerts(spark, args[2]))) == [(2, T0), (3, T0)]
+
+
+def test_resumed_streams_write_nothing_twice(spark, tmp_path):
+    landing, devices = tmp_path / "landing", single_file(spark, DEVICES)
+    runs = {"first": first_seen.run_first_seen, "hours": hourly.run_hourly_counts}
+    for hours, file, lines in LANDINGS:  # a restart after every landing
+        spark.createDataFrame(_landing(hours, file, lines), LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+        resumed = {n: run(spark, str(landing), devices, str(tmp_path / n), str(tmp_path / f"{n}-ckpt")) for n, run in runs.items()}
+    for name, run in runs.items():
+        whole = run(spark, str(landing), devices, str(tmp_path / f"{name}-2"), str(tmp_path / f"{name}-ckpt-2"))
+        assert sorted(rows(resumed[name])) == sorted(rows(whole))
 
 
 class Stopped(Exception):
