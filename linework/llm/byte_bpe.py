@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +32,21 @@ def fold_merges(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one split match: join the lowest-ranked neighbours (leftmost first) until none is left."""
     if piece in ranks:
         return [ranks[piece]]
-    never = len(ranks) + 1
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    joined = [ranks.get(a + b, never) for a, b in zip(parts, parts[1:])]
-    while joined and (best := min(joined)) != never:
-        i = joined.index(best)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        del joined[i]
-        if i:
-            joined[i - 1] = ranks.get(parts[i - 1] + parts[i], never)
-        if i < len(joined):
-            joined[i] = ranks.get(parts[i] + parts[i + 1], never)
-    return [ranks[p] for p in parts]
+    size = len(piece)
+    # For the part that starts at a byte: where it ends, and where the part before it starts. 0: no part starts there.
+    end, before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(size - 1) if piece[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, stop = heappop(pairs)
+        middle = end[start]
+        if middle in (0, size) or end[middle] != stop:
+            continue  # one of the two was joined with another part since
+        end[start], end[middle], before[stop] = stop, 0, start
+        for first, last in ((before[start], stop), (start, end[stop] if stop < size else 0)):
+            if first >= 0 and (joined := piece[first:last]) in ranks:
+                heappush(pairs, (ranks[joined], first, last))
+    return [ranks[piece[i:stop]] for i, stop in enumerate(end) if stop]
 
 
 class ByteEncoder:

@@ -49,6 +49,15 @@ def test_byte_bpe_equals_library_and_decodes_to_the_text(docs):
         assert row["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_merges_of_a_word_without_end():
+    import tiktoken
+
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    letters = np.random.default_rng(6).choice(list(b"aeinorst"), 300_000).astype("u1").tobytes()
+    library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    assert byte_bpe.fold_merges(letters, ranks) == library.encode_ordinary(letters.decode())
+
+
 def test_pieces_hold_every_id_once_and_fill_sequences(docs):
     from tokenizers import Tokenizer
 
