@@ -120,8 +120,13 @@ def visits_needed(router: Router, points: np.ndarray, unseen: np.ndarray, k: int
 
 
 def nearest(ids: np.ndarray, points: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest ids with another id than the query's, and their distances; ties to smaller ids."""
+    """The ``k`` nearest ids with another id than the query's, and their distances; ties to smaller ids.
+
+    ``ids`` ascend; an id that several points have counts once, with its nearest point."""
     distance = np.sqrt(((points - query)**2).sum(1))
+    first = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+    if len(first) < len(ids):
+        ids, distance = ids[first], np.minimum.reduceat(distance, first)
     distance[ids == query_id] = np.inf
     if k < len(distance):
         rows = np.flatnonzero(distance <= np.partition(distance, k - 1)[k - 1])
@@ -140,8 +145,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, parts: int = 16, r
     smaller vec_id. The parts are learned from up to ``sample_rows`` vectors; every vector is indexed. Each
     query visits its most probable parts: as many as unseen vectors of the sample need to find the share
     ``recall`` of their neighbours, and more while those hold too few candidates. Parts are compared in
-    blocks of ``block`` vectors, so one very common vector fills no task. Vectors that are null, zero, not
-    finite, or of another size than most take no part, and rows without an id neither.
+    blocks of ``block`` vectors with at most about as many queries, so neither one very common vector nor many
+    queries fill a task. An id in several rows counts once, with its nearest vector, as a query and as a neighbour.
+    Vectors that are null, zero, not finite, or of another size than most take no part, and rows without an id neither.
     """
     sizes = vectors.where("embedding is not null").groupBy(F.size("embedding").alias("size")).count()
     common = sizes.orderBy(F.desc("count"), F.desc("size")).first()
@@ -181,20 +187,28 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, parts: int = 16, r
     # Parts before the last visited one hold fewer than k + 1 vectors, or are among the first visits.
     before = lambda i: F.aggregate(F.slice("parts", 1, i), F.lit(0).cast("long"), lambda n, p: n + counts[p])
     visited = F.filter(F.transform("parts", lambda p, i: F.when((i < visits) | (before(i) <= k), p)), lambda p: p.isNotNull())
-    asked = (routed.where("asks").select(F.col("vec_id").alias("query_id"), "embedding", F.explode(visited).alias("part"))
-             .select("query_id", "embedding", "part", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)).alias("block")))
-    stored = stored.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("part")]).cast("int"))
+    asking = routed.where("asks")
+    groups = max(1, -(-asking.count() // block))
+    asked = (asking.select(F.col("vec_id").alias("query_id"), "embedding", F.explode(visited).alias("part"))
+             .select("query_id", "embedding", "part", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)).alias("block"),
+                     F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("queries")))
+    stored = stored.select("*", F.pmod(F.xxhash64("vec_id"), blocks[F.col("part")]).cast("int").alias("block"),
+                           F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("queries"))
 
     def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(queries) and len(candidates):
+            candidates = candidates.sort_by("vec_id")
             ids, held_here = candidates.column("vec_id").to_numpy(), matrix(candidates.column("embedding"))
             for query_id, query in zip(queries.column("query_id").to_pylist(), matrix(queries.column("embedding")), strict=True):
                 found, distance = nearest(ids, held_here, query_id, query, k)
                 out.append((np.full(len(found), query_id), found, distance))
         return pa.table([np.concatenate(c) for c in zip(*out, strict=True)], names=["query_id", "vec_id", "score"])
 
-    found = asked.groupBy("part", "block").cogroup(stored.groupBy("part", "block")).applyInArrow(compare, FOUND)
+    keys = ["part", "block", "queries"]
+    found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(compare, FOUND)
+    # Both the grouping and the ranks need a query's rows together: one shuffle of at most k rows per query and block.
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
