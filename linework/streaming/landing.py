@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,3 +101,13 @@ def read_output(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
         if not no_such_path(error):
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_state(spark: SparkSession, checkpoint_dir: str, schema: str) -> DataFrame:
+    """What the only stateful step of a stream remembers since its last batch; empty before the first batch."""
+    try:
+        return spark.read.format("statestore").load(checkpoint_dir).select("value.*")
+    except SparkRuntimeException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return spark.createDataFrame([], schema)

@@ -159,6 +159,23 @@ def test_each_outage_raises_one_alert(spark, tmp_path, files):
     assert sorted(rows(outages.outage_alerts(spark, args[2]))) == [(2, T0), (3, T0)]
 
 
+def test_outages_of_many_devices_take_one_pass_of_spark(spark, tmp_path):
+    landing, dirs = str(tmp_path / "landing"), (str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    last = T0 + datetime.timedelta(hours=100)
+    ids = spark.range(30_000)
+    for hours in (0, 30, 100):  # a third of the devices each: silent at once, after a day, and heard again
+        heard = ids.where(F.lit(hours == 0) | (F.col("id") % 3 == (1 if hours == 30 else 2)))
+        heard.select(F.lit("a").alias("file"), (F.col("id") + 1).alias("line_no"),
+                     F.lit(str(T0 + datetime.timedelta(hours=hours))).cast("timestamp_ntz").alias("landed"),
+                     F.concat("id", F.lit(" x 1")).alias("line")).write.mode("append").parquet(landing)
+        found = outages.run_outages(spark, landing, *dirs)
+    counts = found.groupBy("silent_from", "heard_again").count()
+    assert sorted(rows(counts), key=str) == sorted([
+        (T0, None, 10_000), (T0 + datetime.timedelta(hours=30), None, 10_000), (T0, last, 10_000)], key=str)
+    plan = outages.heard_windows(landing_stream(spark, landing))._jdf.queryExecution().analyzed().toString()
+    assert "Pandas" not in plan  # no Python call per device and batch
+
+
 def test_resumed_streams_write_nothing_twice(spark, tmp_path):
     landing, devices = tmp_path / "landing", single_file(spark, DEVICES)
     runs = {"first": first_seen.run_first_seen, "hours": hourly.run_hourly_counts}
