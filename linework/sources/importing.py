@@ -30,12 +30,11 @@ def import_text_files(spark: SparkSession, dept: str, emp: str, devices: str, re
     file. A re-sent reading file is one of the same name in another ``landed=...`` folder; without such folders a
     reading file landed when it was last changed. Existing tables are refused.
     """
-    named = lambda lines, root: lines.withColumn("file", delivered_name(root))
     lines = {
         "dept": read_text_lines(spark, dept).select("line_no", "line"),
-        "emp": named(read_text_lines(spark, emp), emp),
+        "emp": read_text_lines(spark, emp, name=delivered_name(emp)),
         "device": read_text_lines(spark, devices).select("line_no", "line"),
-        "reading": named(read_text_lines(spark, readings, with_landed=True), readings).select("file", "line_no", "landed", "line"),
+        "reading": read_text_lines(spark, readings, with_landed=True, name=delivered_name(readings)),
     }
     for source, rows in lines.items():
         rows.write.parquet(table_path(out, SOURCES[source]))

@@ -16,38 +16,43 @@ from linework.operators.records import split_lines
 from linework.session import materialize
 
 
+#: Largest table of splits that is broadcast: a row per split is small beside its text, which would be shuffled instead.
+SPLITS_LIMIT = 256 << 20
+
+
 def landing_time() -> Column:
-    """When a file landed: the time in a folder named ``landed=...`` on its path, else its modification time."""
-    named = F.regexp_extract(F.try_url_decode("_metadata.file_path"), r"/landed=([^/]+)/", 1)
+    """When a ``file`` landed: the time in a folder named ``landed=...`` on its path, else when it was last ``_changed``."""
+    named = F.regexp_extract(F.try_url_decode("file"), r"/landed=([^/]+)/", 1)
     # Names of folders escape some characters themselves, and the path escapes them once more.
-    return F.coalesce(F.try_url_decode(named).try_cast("timestamp_ntz"),
-                      F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("landed")
+    return F.coalesce(F.try_url_decode(named).try_cast("timestamp_ntz"), F.col("_changed").cast("timestamp_ntz"))
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str], with_landed: bool = False,
-                    numbered: bool = True) -> DataFrame:
+                    numbered: bool = True, name: Column | None = None) -> DataFrame:
     """Lines of text files, subfolders included, as (file, line_no, [landed,] line); line_no is 1-based per file.
 
     Numbering reads the files twice. Jobs that never use line positions (sums over employee or reading files) pass
     ``numbered=False`` and get a null ``line_no`` from a single scan. A file that changes between the two
-    scans fails the job.
+    scans fails the job. ``name`` makes another name of the path in ``file``.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(paths, lineSep="\n")
-    columns = [F.col("_metadata.file_path").alias("file"), *([landing_time()] if with_landed else []),
-               F.regexp_replace("value", "\r\\z", "").alias("line")]
+    path, changed = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("_changed")
+    line = F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("line")
+    named = [(F.col("file") if name is None else name).alias("_name"), *([landing_time().alias("landed")] if with_landed else [])]
+    columns = [F.col("_name").alias("file"), "line_no", *(["landed"] if with_landed else []), "line"]
     if not numbered:
-        return raw.select(*columns).withColumn("line_no", F.lit(None).cast("bigint")).select(
-            "file", "line_no", *(["landed"] if with_landed else []), "line")
+        return raw.select(path, changed, line).select(*named, F.lit(None).cast("bigint").alias("line_no"), "line").select(*columns)
     place = [F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row")]
-    splits = materialize(raw.select(F.col("_metadata.file_path").alias("file"), *place).groupBy("file", "_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")))
+    splits = materialize(raw.select(path, changed, *place).groupBy("file", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"), F.max("_changed").alias("_changed")))
     earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file", "_start", "_first", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    found = raw.select(*columns, *place).join(sized_broadcast(offsets), ["file", "_start"], "left")
+    # Names and times are read from the path once per split, not for each line.
+    offsets = materialize(splits.select("file", "_start", "_first", "_n", *named, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    found = raw.select(path, line, *place).join(sized_broadcast(offsets, SPLITS_LIMIT), ["file", "_start"], "left")
     within = F.col("_row") - F.col("_first")
     line_no = F.when((within >= 0) & (within < F.col("_n")), F.col("_offset") + within + 1).otherwise(
         F.raise_error(F.concat(F.lit("changed while being read: "), "file")).cast("bigint"))
-    return found.select("file", line_no.alias("line_no"), *(["landed"] if with_landed else []), "line")
+    return found.withColumn("line_no", line_no).select(*columns)
 
 
 def read_single_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

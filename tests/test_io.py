@@ -136,3 +136,15 @@ def test_later_deliveries_add_to_a_day_and_reruns_replace_their_own_rows(spark,
     for lines, delivery in ((first, "a"), (later, "b"), (later, "b")):
         partitioned.write_by_day(partitioned.readings_by_day(lines), path, delivery)
     assert sorted(r["did"] for r in partitioned.read_by_day(spark, path).collect()) == [1, 2, 3, 4]
+
+
+def test_lines_are_numbered_without_shuffling_them(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("x\ny\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")  # as if there were very many files
+    try:
+        lines = read_text_lines(spark, str(tmp_path))
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().sparkPlan().toString()
+        assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "x"), (2, "y")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
