@@ -15,18 +15,22 @@ from linework.sources.text import scan_comma_records, scan_lookup_table, scan_wh
 def checked(records: DataFrame, known: DataFrame, source: str, root: str, fields: dict[str, int], least: int,
             same_key: Column) -> DataFrame:
     """Counts per file: lines, and of those with ``least`` fields the ones with a bad number or an unknown key."""
-    name = delivered_name(root).alias("file")
-    lines = records.groupBy(name).agg(F.count(F.lit(1)).alias("lines"))
-    full = project_trimmed_fields(filter_min_fields(records, least), fields, keep=[name]).withColumn("key", same_key)
-    full = join_left_outer(cast_lenient_double(full, "amount", into="number"), known.select("key", F.lit(True).alias("known")), "key")
-    counts = full.groupBy("file").agg(
-        F.count(F.lit(1)).alias("full_lines"),
-        F.count_if((F.col("amount") != "") & F.col("number").isNull()).alias("bad_numbers"),
-        F.count_if(F.col("known").isNull()).alias("unknown_keys"))
-    none = lambda column: F.coalesce(column, F.lit(0))
-    return lines.join(counts, "file", "left").select(
-        F.lit(source).alias("source"), "file", "lines", (F.col("lines") - none("full_lines")).alias("short_lines"),
-        none("bad_numbers").alias("bad_numbers"), none("unknown_keys").alias("unknown_keys"))
+    lines = records.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+    full = project_trimmed_fields(filter_min_fields(records, least), fields, keep=["file"]).withColumn("key", same_key)
+    full = cast_lenient_double(full, "amount", into="number")
+    # One row per file and key meets the list, however often a file repeats a key.
+    keys = full.groupBy("file", "key").agg(
+        F.count(F.lit(1)).alias("full_lines"), F.count_if((F.col("amount") != "") & F.col("number").isNull()).alias("bad_numbers"))
+    keys = join_left_outer(keys, known.select("key", F.lit(True).alias("known")), "key")
+    counts = keys.groupBy("file").agg(
+        F.sum("full_lines").alias("full_lines"), F.sum("bad_numbers").alias("bad_numbers"),
+        F.sum(F.when(F.col("known").isNull(), F.col("full_lines"))).alias("unknown_keys"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    # A file that was sent again has another path, but the same name.
+    return lines.join(counts, "file", "left").groupBy(delivered_name(root).alias("file")).agg(
+        F.sum("lines").alias("lines"), (F.sum("lines") - total("full_lines")).alias("short_lines"),
+        total("bad_numbers").alias("bad_numbers"), total("unknown_keys").alias("unknown_keys")).select(
+        F.lit(source).alias("source"), "file", "lines", "short_lines", "bad_numbers", "unknown_keys")
 
 
 def delivery_check(spark: SparkSession, dept: str, emp: str, devices: str, readings: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linework.cli import run
 from linework.operators.order import with_position
+from linework.plans.delivery import checked
 from linework.sources import partitioned
 from linework.sources.report import read_report, read_report_lines, write_report
 from linework.sources.text import read_text_lines
@@ -148,3 +149,13 @@ def test_lines_are_numbered_without_shuffling_them(spark, tmp_path):
         assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "x"), (2, "y")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_delivery_check_looks_up_a_key_once_per_file(spark, tmp_path):
+    known = spark.createDataFrame([("1",)], "key STRING")
+    records = spark.createDataFrame([(f"{tmp_path}/a.txt", 1, ["1", "x", "5"])] * 3 + [(f"{tmp_path}/a.txt", 1, ["2", "x", "?"])] * 2,
+                                    "file STRING, line_no BIGINT, fields ARRAY<STRING>")
+    counts = checked(records, known, "reading", str(tmp_path), {"amount": 3, "key": 1}, 3, F.col("key"))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [file" in plan and any("Aggregate" in line and ", key#" in line for line in plan.splitlines())
+    assert [tuple(r) for r in counts.collect()] == [("reading", "a.txt", 5, 0, 2, 2)]
