@@ -12,12 +12,15 @@ batch's landings only. So the answer does not depend on how landings are grouped
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.operators.lookup import sized_broadcast
 from linework.operators.records import reading_records
 from linework.plans.devices import join_types, prepared_types
+from linework.session import materialize
 from linework.sources.versioned import VersionedStore
 from linework.streaming.landing import landing_stream, run_batches
 
@@ -27,14 +30,12 @@ LATE_SCHEMA = "file STRING, line_no BIGINT, landed TIMESTAMP_NTZ, did INT, date
 EMITTED_SCHEMA = "date STRING, type STRING, readings BIGINT, avg_value DOUBLE"
 
 
-def mark_late(rows: DataFrame, prior_max: DataFrame, allowed_days: int) -> DataFrame:
-    """Add ``late`` to ISO-dated rows (with ``landed`` and ``day``), given the stored latest day."""
-    per_landing = rows.groupBy("landed").agg(F.max("day").alias("_landing_max"))
+def mark_late(rows: DataFrame, per_landing: DataFrame, prior_day: datetime.date | None, allowed_days: int) -> DataFrame:
+    """Add ``late`` to ISO-dated rows (with ``landed`` and ``day``), given the stored latest day and that of each landing."""
     earlier = Window.orderBy("landed").rowsBetween(Window.unboundedPreceding, -1)
-    prior_value = prior_max.agg(F.max("max_day").alias("_prior")).first()["_prior"]
-    before = F.max("_landing_max").over(earlier)
-    if prior_value is not None:
-        before = F.greatest(before, F.lit(prior_value))
+    before = F.max("max_day").over(earlier)
+    if prior_day is not None:
+        before = F.greatest(before, F.lit(prior_day))
     marks = per_landing.select("landed", before.alias("_mark"))
     flagged = rows.join(sized_broadcast(marks), "landed")
     late = F.coalesce(F.col("day") < F.date_sub("_mark", allowed_days), F.lit(False))
@@ -53,8 +54,10 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
 
     def step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
         rows = reading_records(batch, keep=("file", "line_no", "landed"), with_day=True).where(F.col("day").isNotNull())
+        rows = rows.drop("value_text").persist()  # each line is parsed once
         prior = store.read("progress", PROGRESS_SCHEMA)
-        flagged = mark_late(rows, prior, allowed_days)
+        per_landing = materialize(rows.groupBy("landed").agg(F.max("day").alias("max_day")))
+        flagged = mark_late(rows, per_landing, prior.agg(F.max("max_day")).first()[0], allowed_days)
         valid = flagged.where(F.col("value").isNotNull())
         kept = join_types(valid.where(~F.col("late")).select("did", "date", "value"), types, "")
         partial = kept.groupBy("date", "type").agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"))
@@ -62,7 +65,7 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
             F.sum("readings").alias("readings"), F.sum("total").alias("total")
         )
         late_now = valid.where(F.col("late")).select("file", "line_no", "landed", "did", "date", "value")
-        progress = prior.unionByName(rows.agg(F.max("day").alias("max_day"))).agg(F.max("max_day").alias("max_day"))
+        progress = prior.unionByName(per_landing.select("max_day")).agg(F.max("max_day").alias("max_day"))
         new_max = progress.first()["max_day"]
         sums = sums.persist()
         if new_max is None:
@@ -78,6 +81,7 @@ def daily_means_step(device_lines: DataFrame, allowed_days: int = 3):
             append={"emitted": emit_now, "late_rows": late_now},
         )
         sums.unpersist()
+        rows.unpersist()
 
     return step
 

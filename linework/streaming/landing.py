@@ -60,7 +60,7 @@ def run_batches(stream: DataFrame, store: VersionedStore, checkpoint_dir: str,
                 step: Callable[[DataFrame, VersionedStore, int], None], available_now: bool = True) -> None:
     """Run ``step(batch, store, batch_id)`` for every micro-batch not committed before.
 
-    ``step`` must end with ``store.commit(batch_id, ...)``. With ``available_now`` the query
+    ``step`` must end with ``store.commit(batch_id, ...)``, and keeps what it reads more than once. With ``available_now`` the query
     processes everything that has landed and stops; otherwise it keeps running.
     """
 
@@ -71,11 +71,7 @@ def run_batches(stream: DataFrame, store: VersionedStore, checkpoint_dir: str,
                                f"{batch_id}: use the checkpoint that belongs to this state, or a new state folder")
         if batch_id == last:
             return
-        batch = batch.persist()
-        try:
-            step(batch, store, batch_id)
-        finally:
-            batch.unpersist()
+        step(batch, store, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -90,6 +90,25 @@ def test_daily_means_restart_does_not_double_count(spark, tmp_path):
     assert sorted(rows(daily_means.daily_means(store))) == sorted(rows(daily_means.daily_means(fresh)))
 
 
+def test_daily_means_parse_each_line_once(spark, tmp_path, monkeypatch):
+    parse, parsed = daily_means.reading_records, spark.sparkContext.accumulator(0)
+
+    def counted(lines, **options):
+        def count(batches):
+            for batch in batches:
+                parsed.add(len(batch))
+                yield batch
+
+        records = parse(lines, **options)
+        return records.mapInPandas(count, records.schema)
+
+    monkeypatch.setattr(daily_means, "reading_records", counted)
+    step, store = daily_means.daily_means_step(single_file(spark, DEVICES)), VersionedStore(spark, str(tmp_path / "state"))
+    step(_all_rows(spark), store, 0)
+    assert parsed.value == 20 - 2  # two lines have too few fields
+    assert rows(daily_means.late_counts(store)) == [(datetime.date(2025, 3, 10), "2025-03-08", 1)]
+
+
 def test_undated_totals_stream(spark, tmp_path):
     landing = _stage(spark, str(tmp_path / "landing"))
     store = undated.run_undated_totals(spark, landing, single_file(spark, DEVICES), str(tmp_path / "state"),
