@@ -40,6 +40,7 @@ def file_bucket(column: str = "file") -> F.Column:
 
 
 def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
+    batch = batch.persist()
     clean, rejected = split_quarantine(batch, check_dates=False)
     first = clean.groupBy("file", "line_no").agg(
         F.min_by(F.struct("landed", "did", "date", "value"), "landed").alias("_r")
@@ -62,6 +63,7 @@ def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
         },
         partition_by={"clean": ["bucket"]},
     )
+    batch.unpersist()
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
