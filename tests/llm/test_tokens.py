@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linework.llm import byte_bpe, packing, token_counts
@@ -78,6 +79,20 @@ def test_pieces_hold_every_id_once_and_fill_sequences(docs):
     assert max(filled.values()) <= 256 and sorted(filled) == list(range(len(filled)))
 
 
+def test_words_are_encoded_once_and_remembered_within_bounds(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 40_000)
+    tokenizer = packing.WordTokenizer(tokenizer_file("word_bpe_49k.json"))
+    encoded, encode = [], tokenizer.letters.encode
+    tokenizer.letters.encode = lambda words: encoded.append(len(words)) or encode(words)
+    letters = np.random.default_rng(4).choice(list("aeinorstüÉ"), (6, 1000, 7))  # made-up words
+    for k, words in enumerate(["".join(w) for w in part] for part in letters):
+        texts = pa.array([" ".join(words), "", "\n".join(w.upper() + "!?" for w in words), "it's 12 " + words[0]])
+        ids, bounds = tokenizer.ids(texts)
+        library = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == library
+        assert len(encoded) == k + 1 and encoded[-1] <= 1000 and tokenizer.letters.known.nbytes <= 40_000
+
+
 @pytest.mark.parametrize("histogram", [{}, {2048: 3}, {5: 1000}, {1500: 10, 548: 3, 3: 100}, {i: i % 7 + 1 for i in range(1, 2049)}])
 def test_patterns_use_each_length_as_often_as_it_occurs(histogram):
     used = Counter()
