@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.functions import field, iso_day, is_valid_number, whitespace_fields
+from linework.functions import (
+    field,
+    iso_day,
+    is_valid_number,
+    lenient_double,
+    marker_to_null,
+    strict_integer,
+    whitespace_fields,
+)
 from linework.functions.fields import NULL_MARKER
 from linework.operators.lookup import sized_broadcast
 from linework.operators.records import MIN_FIELDS, parse_rows, reading_records
@@ -189,12 +197,29 @@ def quarantine_reason(check_dates: bool = True) -> F.Column:
 def split_quarantine(reading_lines: DataFrame, check_dates: bool = True) -> tuple[DataFrame, DataFrame]:
     """(clean rows as typed readings, rejected rows with reasons), from one validation rule.
 
-    With ``check_dates`` false, dates that are neither undated nor ISO stay clean.
+    With ``check_dates`` false, dates that are neither undated nor ISO stay clean. Each line is split once for both
+    the check and its typed fields; device ids are typed in clean rows only, since one that is no number fails the job.
     """
-    checked = _checked(reading_lines).withColumn("reason", quarantine_reason(check_dates))
-    rejected = checked.where(F.col("reason").isNotNull()).select("file", "line_no", "landed", "line", "reason")
-    clean_lines = checked.where(F.col("reason").isNull()).select("file", "line_no", "landed", "line")
-    clean = reading_records(clean_lines, with_day=True).drop("value_text")
+
+    def typed(f):
+        return [F.size(f).alias("n_fields"), field(f, 1).alias("id_text"), field(f, 2).alias("date_text"),
+                lenient_double(field(f, 3)).alias("value")]
+
+    keep = ["file", "line_no", "landed"]
+    checked = parse_rows(reading_lines, [*keep, "line"], whitespace_fields("line"), typed).select(
+        "*",
+        (F.col("date_text") == F.lit(NULL_MARKER)).alias("undated"),
+        F.col("value").isNotNull().alias("valid_value"),
+        iso_day(F.col("date_text")).alias("day"),
+    ).withColumn("reason", quarantine_reason(check_dates))
+    rejected = checked.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
+    clean = checked.where(F.col("reason").isNull()).select(
+        *keep,
+        strict_integer(F.col("id_text"), "int", "device id").alias("did"),
+        marker_to_null(F.col("date_text")).alias("date"),
+        "value",
+        "day",
+    )
     return clean, rejected
 
 

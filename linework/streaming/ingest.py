@@ -4,7 +4,9 @@ Every landed row is checked for too few fields (short) and an invalid value (bad
 are appended to the quarantine with their reason. Clean rows are stored once per (file,
 line_no), at their first landing:
 
-* within a micro-batch, copies of a position keep the earliest landing;
+* within a micro-batch, copies of a position keep the earliest landing. Few lines have copies, so the lines of
+  each file are first counted in blocks of 64, with one bit per line: only blocks with more rows than bits hold
+  copies, and only their rows are shuffled and compared one by one;
 * a file seen in an earlier batch (a re-send) is checked line by line against the stored clean
   rows of that file only. Clean rows are stored per batch, in buckets by a hash of the file name,
   and the names of each batch's files are stored too. So only the folders of batches and buckets
@@ -39,13 +41,47 @@ def file_bucket(column: str = "file") -> F.Column:
     return F.pmod(F.xxhash64(column), F.lit(FILE_BUCKETS)).cast("int")
 
 
+def line_block() -> F.Column:
+    """The number of a line's run of 64 lines in its file."""
+    return F.shiftright("line_no", 6)
+
+
+def count_blocks(positions: DataFrame) -> DataFrame:
+    """Rows per file and block of 64 lines, with one bit for each line that occurs."""
+    bit = F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")
+    return positions.groupBy("file", line_block().alias("block")).agg(F.count(F.lit(1)).alias("n"), F.bit_or(bit).alias("bits"))
+
+
+def blocks_with_copies(counted: DataFrame) -> DataFrame:
+    """A hash for each block in which some line occurs more than once.
+
+    Another block may have the same hash; its rows are then compared too, which loses nothing.
+    """
+    total = counted.groupBy("file", "block").agg(F.sum("n").alias("n"), F.bit_or("bits").alias("bits"))
+    copied = total.where(F.col("n") > F.coalesce(F.bit_count("bits"), F.lit(0)))
+    return copied.select(F.xxhash64("file", "block").alias("block_hash")).distinct()
+
+
+def first_landings(batch: DataFrame, counted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The clean rows of ``batch`` at positions that ``stored`` lacks, each position once at its first landing.
+
+    ``counted`` is what :func:`count_blocks` gives for ``batch``.
+    """
+    position = ["file", "line_no"]
+    copied = sized_broadcast(materialize(blocks_with_copies(counted.unionByName(count_blocks(stored)))))
+    lines = batch.withColumn("block_hash", F.xxhash64("file", line_block()))
+    single, _ = split_quarantine(lines.join(copied, "block_hash", "left_anti"), check_dates=False)
+    several, _ = split_quarantine(lines.join(copied, "block_hash", "left_semi"), check_dates=False)
+    first = several.groupBy(*position).agg(F.min_by(F.struct("landed", "did", "date", "value"), "landed").alias("_r"))
+    new = first.select(*position, "_r.*").join(stored.select(*position), position, "left_anti")
+    return single.drop("day").unionByName(new)
+
+
 def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
-    batch = batch.persist()
-    clean, rejected = split_quarantine(batch, check_dates=False)
-    first = clean.groupBy("file", "line_no").agg(
-        F.min_by(F.struct("landed", "did", "date", "value"), "landed").alias("_r")
-    ).select("file", "line_no", "_r.*")
-    batch_files = batch.select("file").distinct()
+    # The batch is read anew for each use: that costs less than keeping a copy of every line.
+    _, rejected = split_quarantine(batch, check_dates=False)
+    counted = materialize(count_blocks(batch))
+    batch_files = counted.select("file").distinct()
     earlier = store.read_appended("files", FILES_SCHEMA).join(sized_broadcast(batch_files), "file", "left_semi")
     resent = materialize(earlier.withColumn("bucket", file_bucket()))
     folders = resent.select("v", "bucket").distinct().collect()  # of earlier batches that held one of these files
@@ -53,17 +89,15 @@ def ingest_step(batch: DataFrame, store: VersionedStore, batch_id: int) -> None:
         F.col("v").isin({r["v"] for r in folders}) & F.col("bucket").isin({r["bucket"] for r in folders})
     )
     stored_resent = stored.join(sized_broadcast(resent.select("file").distinct()), "file", "left_semi")
-    new_rows = first.join(stored_resent.select("file", "line_no"), ["file", "line_no"], "left_anti")
     store.commit(
         batch_id,
         append={
-            "clean": new_rows.withColumn("bucket", file_bucket()).hint("rebalance", "bucket"),
+            "clean": first_landings(batch, counted, stored_resent).withColumn("bucket", file_bucket()).hint("rebalance", "bucket"),
             "quarantine": rejected,
             "files": batch_files,
         },
         partition_by={"clean": ["bucket"]},
     )
-    batch.unpersist()
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linework.plans import incremental
+from linework.plans.quality import split_quarantine
 from linework.sources.versioned import VersionedStore
 from linework.streaming import daily_means, first_seen, hourly, ingest, outages, undated
 from linework.streaming.landing import LANDING_SCHEMA, landing_stream, run_batches
@@ -137,6 +138,26 @@ def test_a_line_added_by_a_resend_is_stored_once(spark, tmp_path):
         ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("b", 3)]
 
 
+def test_only_blocks_with_copies_are_compared(spark, tmp_path):
+    lines = [f"{i} 2025-03-09 {i}" for i in range(1, 201)]
+    later = reading_files(spark, lines[:1] + ["7 2025-03-10 70"], file="a", landed=T0 + datetime.timedelta(hours=1))
+    batch = reading_files(spark, lines, file="a", landed=T0).unionByName(reading_files(spark, lines, file="b", landed=T0))
+    assert ingest.blocks_with_copies(ingest.count_blocks(batch)).isEmpty()
+    batch = batch.unionByName(later)  # lines 1 and 2 of file a come again, the second with another text
+    assert ingest.blocks_with_copies(ingest.count_blocks(batch)).count() == 1
+    store = VersionedStore(spark, str(tmp_path / "state"))
+    ingest.ingest_step(batch, store, 0)
+    stored = [(r.file, r.line_no, r.landed, r.did) for r in ingest.clean_readings(store).collect()]
+    assert sorted(stored) == [(file, i, T0, i) for file in "ab" for i in range(1, 201)]
+
+
+def test_clean_lines_are_split_once(spark):
+    clean, rejected = split_quarantine(reading_files(spark, ["1 2025-03-09 1", "x y", "x \\N oops"]), check_dates=False)
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
+    assert [r.did for r in clean.collect()] == [1]
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_value", "short"]
+
+
 def test_hourly_counts_and_complete_hours(spark, tmp_path):
     landing = _stage(spark, str(tmp_path / "landing"))
     counts = hourly.run_hourly_counts(spark, landing, single_file(spark, DEVICES), str(tmp_path / "state"),
